@@ -5,6 +5,7 @@ metabolite annotation file) are cleaned into six tables: ``subject``, ``sample``
 ``abundance``, ``annotation`` and ``rejects``. Queries over them are plain DataFrame plans.
 """
 
-from omnicohort.cohort import Cohort, StoredCohort
+from omnicohort.cohort import Cohort
+from omnicohort.sources.dataset import Dataset
 
-__all__ = ["Cohort", "StoredCohort"]
+__all__ = ["Cohort", "Dataset"]

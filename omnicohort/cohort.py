@@ -5,8 +5,8 @@
 audits and reports need. Nothing runs until an action is called on a result, so a query that
 needs only the subject table never scans a matrix.
 
-``StoredCohort(spark, dataset_dir)`` gives the same six tables read back from a written
-dataset (see ``omnicohort.plans.dataset``), so every query runs over either.
+``omnicohort.sources.dataset.Dataset`` gives the same six tables read back from a written
+dataset, so every ``*_in`` query function runs over either.
 """
 
 from __future__ import annotations
@@ -14,9 +14,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from omnicohort import schemas
 from omnicohort.operators import annotations, matrices, subjects
 from omnicohort.sources import lines as src
 
@@ -106,45 +104,6 @@ class Cohort:
         }
 
 
-class StoredCohort:
-    """The six tables of a written dataset, read with their fixed schemas."""
-
-    def __init__(self, spark: SparkSession, dataset_dir: str):
-        self.spark = spark
-        self.dataset_dir = dataset_dir.rstrip("/")
-
-    def _read(self, name: str) -> DataFrame:
-        df = self.spark.read.schema(schemas.DATASET_TABLES[name]).parquet(f"{self.dataset_dir}/{name}")
-        return df.select(*[F.col(f.name) for f in schemas.DATASET_TABLES[name].fields])
-
-    @property
-    def subject(self) -> DataFrame:
-        return self._read("subject")
-
-    @property
-    def sample(self) -> DataFrame:
-        return self._read("sample")
-
-    @property
-    def visits(self) -> DataFrame:
-        return self._read("visits")
-
-    @property
-    def abundance(self) -> DataFrame:
-        return self._read("abundance")
-
-    def layer_abundance(self, layer: str) -> DataFrame:
-        return self.abundance.filter(F.col("layer") == layer)
-
-    @property
-    def annotation(self) -> DataFrame:
-        return self._read("annotation")
-
-    @property
-    def rejects(self) -> DataFrame:
-        return self._read("rejects")
-
-
 # Reference SQL (DuckDB): a WITH clause defining the cleaned tables ``subject``, ``sample``,
 # ``visits``, ``abundance``, ``annotation`` and ``rejects`` (plus their intermediate steps)
 # over the five landing tables registered as views. Query reference SQL appends a SELECT.

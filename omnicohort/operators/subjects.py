@@ -128,6 +128,17 @@ def _sql_number(x: str) -> str:
     return f"(CASE WHEN {x} = 'NA' THEN NULL ELSE {q.number_value(x)} END)"
 
 
+# Reference SQL (DuckDB) expressions over a ``fields`` list: the number check of the three
+# numeric fields, and the seven typed subject columns.
+SQL_NUMBERS_OK = (
+    f"{_sql_number_ok('fields[4]')} AND {_sql_number_ok('fields[5]')} AND {_sql_number_ok('fields[6]')}"
+)
+SQL_SUBJECT_COLUMNS = (
+    "fields[1] AS subject_id, nullif(fields[2], 'unknown') AS race, fields[3] AS sex, "
+    f"{_sql_number('fields[4]')} AS age, {_sql_number('fields[5]')} AS bmi, "
+    f"{_sql_number('fields[6]')} AS sspg_level, nullif(fields[7], 'Unknown') AS insulin_status"
+)
+
 # Reference SQL (DuckDB): common table expressions that clean ``subject_lines`` into
 # ``subject_classified`` (data lines with reason) and ``subject``.
 SUBJECT_TABLE_SQL = f"""
