@@ -15,6 +15,7 @@ from omnicohort.functions.text import (
     rstrip_line,
     split_keep_empty,
     strip_line,
+    utc_day,
 )
 
 __all__ = [
@@ -32,4 +33,5 @@ __all__ = [
     "rstrip_line",
     "split_keep_empty",
     "strip_line",
+    "utc_day",
 ]

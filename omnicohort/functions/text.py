@@ -86,5 +86,11 @@ def leading_zero_stem(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"\A0+", "")
 
 
+def utc_day(c: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    seconds = F.unix_seconds(_col(c))
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,11 +54,15 @@ class Dataset:
         m = self.current()
         return bool(m) and any(t["n_rows"] for t in m["tables"].values())
 
-    def publish(self, tables: dict[str, dict], run_id: str) -> dict:
-        """Make ``tables`` current in one step: write the next manifest number."""
+    def publish(self, tables: dict[str, dict], run_id: str, **extra) -> dict:
+        """Make ``tables`` current in one step: write the next manifest number.
+
+        ``extra`` fields (such as the stream epochs applied) are recorded in the same file,
+        so they become current together with the tables.
+        """
         names = self._manifest_names()
         seq = int(names[-1].split(".")[0]) + 1 if names else 1
-        manifest = {"seq": seq, "run_id": run_id, "tables": tables}
+        manifest = {"seq": seq, "run_id": run_id, "tables": tables, **extra}
         if not self.files.write_json_once(f"{self.root}/{MANIFESTS}/{seq:010d}.json", manifest):
             raise RuntimeError(f"manifest {seq} of {self.root} was published concurrently")
         return manifest
@@ -115,8 +120,13 @@ class Dataset:
         schema = schemas.DATASET_TABLES[table]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(*paths)
-        return df.select(*[F.col(f.name) for f in schema.fields])
+        cols = [F.col(f.name) for f in schema.fields]
+        if table == "abundance":
+            # Each folder is partitioned by layer on its own, so each is read with its own
+            # partition discovery and the folders are unioned.
+            parts = [self.spark.read.schema(schema).parquet(p).select(*cols) for p in paths]
+            return reduce(lambda a, b: a.unionByName(b), parts)
+        return self.spark.read.schema(schema).parquet(*paths).select(*cols)
 
     def table(self, name: str) -> DataFrame:
         m = self.current()
