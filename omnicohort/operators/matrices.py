@@ -76,17 +76,19 @@ def matrix_rejects(classified: DataFrame) -> DataFrame:
     )
 
 
-def melt_cells(accepted_lines: DataFrame) -> DataFrame:
+def melt_cells(accepted_lines: DataFrame, keep_absent: bool = False) -> DataFrame:
     """Every field at position >= 1 of accepted lines: ``layer, sample_id, pos, entity_id, cell``.
 
-    Positions past the end of a short line are dropped; nothing else is filtered.
+    Positions past the end of a short line are dropped, unless ``keep_absent`` asks for them
+    with a NULL ``cell``; nothing else is filtered.
     """
     exploded = accepted_lines.select(
         "layer",
         "sample_id",
         F.posexplode(F.arrays_zip("fields", "header")).alias("pos", "cell"),
     )
-    return exploded.filter((F.col("pos") >= 1) & F.col("cell.fields").isNotNull()).select(
+    present = F.lit(True) if keep_absent else F.col("cell.fields").isNotNull()
+    return exploded.filter((F.col("pos") >= 1) & present).select(
         "layer",
         "sample_id",
         "pos",
