@@ -57,9 +57,14 @@ class Cohort:
     def accepted_matrix_lines(self) -> DataFrame:
         return matrices.accepted(self.matrix_lines)
 
+    @cached_property
+    def matrix_line_status(self) -> DataFrame:
+        """Keys, sample ID and reason of every matrix data line (no field arrays)."""
+        return matrices.line_status(self.matrix_lines)
+
     @cached_property
     def sample(self) -> DataFrame:
-        return matrices.sample_table(self.accepted_matrix_lines)
+        return matrices.sample_table(matrices.accepted(self.matrix_line_status))
 
     @cached_property
     def visits(self) -> DataFrame:
@@ -88,7 +93,7 @@ class Cohort:
         return matrices.union_all(
             [
                 subjects.subject_rejects(self.subject_lines),
-                matrices.matrix_rejects(self.matrix_lines),
+                matrices.matrix_rejects(self.matrix_line_status),
                 annotations.annotation_rejects(self.annotation_lines),
             ]
         )

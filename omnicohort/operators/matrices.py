@@ -5,8 +5,8 @@ line per sample. A data line is accepted when its file has a header, it has no m
 than that header, and its first field (the sample ID) holds exactly one ``-``. The first
 failing test names the reject reason: ``no_header``, ``field_count``, ``sample_id``.
 
-The melt attaches each data line to its own file's header with a join on ``file`` (files
-may order their columns differently), then explodes the fields zipped with the header names.
+The melt attaches each data line to its own file's header (files may order their columns
+differently), then explodes the fields zipped with the header names.
 Zipping before the explode matters: exploding the fields alone and looking the name up
 afterwards would copy the whole header array into every output row.
 """
@@ -15,13 +15,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from omnicohort.functions import is_number, number_value, split_keep_empty
+from omnicohort.functions import is_number, number_value, rstrip_line, split_keep_empty
 from omnicohort.functions import sql_text as q
 from omnicohort.operators import reasons
-from omnicohort.sources.lines import Source, data_lines, header_lines
+from omnicohort.sources.lines import Source, data_lines
 
 CLASSIFIED_COLUMNS = [
     "layer",
@@ -37,19 +37,28 @@ CLASSIFIED_COLUMNS = [
 
 
 def classify_matrix_lines(unique: DataFrame, source: Source) -> DataFrame:
-    """Data lines of one matrix with ``fields``, their file's ``header`` and ``reason``."""
-    data = data_lines(unique, source)
-    headers = header_lines(unique, source)
-    # Both sides come from the same partitioning by file, so this join adds no exchange;
-    # the header side is the small one and is hashed rather than sorted.
-    joined = data.join(headers.hint("shuffle_hash"), "file", "left")
+    """Data lines of one matrix with ``fields``, their file's ``header`` and ``reason``.
+
+    The header is attached with a window over ``file``: the lines are already
+    hash-partitioned by file, so this needs no exchange and reads the landing table once.
+    A window group is one file's lines, a few hundred at most, and spills if it must.
+    """
+    header_text = F.max(F.when(F.col("line_no") == 0, F.col("line"))).over(Window.partitionBy("file"))
+    with_header = unique.withColumn("header_text", header_text)
+    data = data_lines(with_header, source).withColumn(
+        "header",
+        F.when(
+            F.col("header_text").isNotNull(),
+            split_keep_empty(rstrip_line("header_text"), source.delimiter),
+        ),
+    )
     sample_id = F.get(F.col("fields"), 0)
     reason = (
         F.when(F.col("header").isNull(), F.lit(reasons.NO_HEADER))
         .when(F.size("fields") > F.size("header"), F.lit(reasons.FIELD_COUNT))
         .when(F.size(split_keep_empty(sample_id, "-")) != 2, F.lit(reasons.SAMPLE_ID))
     )
-    return joined.select(
+    return data.select(
         F.lit(source.name).alias("layer"),
         "file",
         "line_no",
@@ -70,6 +79,23 @@ def accepted(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNull())
 
 
+def line_status(classified: DataFrame) -> DataFrame:
+    """A narrow view of classified lines: keys, sample ID, reason, and text only if rejected.
+
+    Samples, visits and rejects need no field or header arrays, so this view is cheap to
+    keep while several tables are written from it.
+    """
+    return classified.select(
+        "layer",
+        "file",
+        "line_no",
+        "received_at",
+        "sample_id",
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+    )
+
+
 def matrix_rejects(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select(
         F.col("layer").alias("source"), "file", "line_no", "reason", "line"

@@ -63,20 +63,27 @@ def create_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- load ------------------------------------------------------------------------------
 def _table_frames(cohort: Cohort) -> dict[str, DataFrame]:
+    """The six tables, with the shared line classifications kept for the length of a load.
+
+    Subject and annotation lines are small. Of the matrix lines only the narrow status view
+    (keys, sample ID, reason) is kept, for samples, visits, rejects and the ledger; the fact
+    table is melted in its own pass over the landing lines, since keeping the split fields
+    of every line would cost several times the landing data.
+    """
     level = StorageLevel.MEMORY_AND_DISK
     cohort.subject_lines = cohort.subject_lines.persist(level)
-    cohort.matrix_lines = cohort.matrix_lines.persist(level)
+    cohort.matrix_line_status = cohort.matrix_line_status.persist(level)
     cohort.annotation_lines = cohort.annotation_lines.persist(level)
     return cohort.tables()
 
 
 def _release(cohort: Cohort) -> None:
-    for df in (cohort.subject_lines, cohort.matrix_lines, cohort.annotation_lines):
+    for df in (cohort.subject_lines, cohort.matrix_line_status, cohort.annotation_lines):
         df.unpersist()
 
 
 def _loaded_lines(cohort: Cohort) -> DataFrame:
-    return cohort.matrix_lines.select("layer", "file", "line_no")
+    return cohort.matrix_line_status.select("layer", "file", "line_no")
 
 
 def load_dataset_to(
@@ -138,18 +145,21 @@ def append_matrix_lines(ds: Dataset, cohort: Cohort) -> DataFrame:
     """
     spark = ds.spark
     ledger = ds.extra(LOADED_LINES, LOADED_LINES_SCHEMA)
-    fresh = cohort.matrix_lines.join(ledger, ["layer", "file", "line_no"], "left_anti").persist(
+    key = ["layer", "file", "line_no"]
+    status = cohort.matrix_line_status.join(ledger, key, "left_anti").persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        acc = matrices.accepted(fresh)
         existing = ds.table("sample").select("sample_id")
-        new_sample = matrices.sample_table(acc).join(existing, "sample_id", "left_anti")
+        new_sample = matrices.sample_table(matrices.accepted(status)).join(
+            existing, "sample_id", "left_anti"
+        )
+        fresh_lines = cohort.matrix_lines.join(ledger, key, "left_anti")
         parts = {
             "sample": new_sample,
             "visits": matrices.visits_table(new_sample),
-            "abundance": matrices.melt(acc),
-            "rejects": matrices.matrix_rejects(fresh),
+            "abundance": matrices.melt(matrices.accepted(fresh_lines)),
+            "rejects": matrices.matrix_rejects(status),
         }
         m = ds.current() or {"tables": {}}
         tables = {k: dict(v) for k, v in m["tables"].items()}
@@ -163,7 +173,7 @@ def append_matrix_lines(ds: Dataset, cohort: Cohort) -> DataFrame:
                 "paths": prior["paths"] + entry["paths"],
                 "n_rows": prior["n_rows"] + entry["n_rows"],
             }
-        entry = ds.write_extra(run_id, LOADED_LINES, fresh.select("layer", "file", "line_no"))
+        entry = ds.write_extra(run_id, LOADED_LINES, status.select(*key))
         prior = tables.get(LOADED_LINES, {"paths": [], "n_rows": 0})
         tables[LOADED_LINES] = {
             "paths": prior["paths"] + entry["paths"],
@@ -171,7 +181,7 @@ def append_matrix_lines(ds: Dataset, cohort: Cohort) -> DataFrame:
         }
         ds.publish(tables, run_id)
     finally:
-        fresh.unpersist()
+        status.unpersist()
     return spark.createDataFrame(
         [(name, int(added[name])) for name in APPEND_TABLES],
         "table_name string, n_rows_added bigint",
@@ -206,17 +216,19 @@ def append_new_samples(
     ds = Dataset(spark, fresh_dir(spark, "datasets"))
     first = _FilteredCohort(spark, source_dir, cutoff, before=True)
     run_id = ds.start_run("load")
-    first.matrix_lines = first.matrix_lines.persist(StorageLevel.MEMORY_AND_DISK)
+    first.matrix_line_status = first.matrix_line_status.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tables = {
             "sample": ds.write_table(run_id, "sample", first.sample),
             "visits": ds.write_table(run_id, "visits", first.visits),
             "abundance": ds.write_table(run_id, "abundance", first.abundance),
-            "rejects": ds.write_table(run_id, "rejects", matrices.matrix_rejects(first.matrix_lines)),
+            "rejects": ds.write_table(
+                run_id, "rejects", matrices.matrix_rejects(first.matrix_line_status)
+            ),
             LOADED_LINES: ds.write_extra(run_id, LOADED_LINES, _loaded_lines(first)),
         }
     finally:
-        first.matrix_lines.unpersist()
+        first.matrix_line_status.unpersist()
     ds.publish(tables, run_id)
     return append_matrix_lines(ds, _FilteredCohort(spark, source_dir, cutoff, before=False))
 

@@ -192,7 +192,7 @@ SAMPLE_DELIVERY_HISTORY_SQL = (
     COHORT_TABLES_SQL
     + """SELECT layer, sample_id, count(*) AS n_lines, count(DISTINCT file) AS n_files,
   count(DISTINCT trim(line, ' ' || chr(9) || chr(13) || chr(10) || chr(12) || chr(11))) AS n_texts,
-  min(received_at) AS first_received_at, max(received_at) AS last_received_at
+  timezone('UTC', min(received_at)) AS first_received_at, timezone('UTC', max(received_at)) AS last_received_at
 FROM accepted_lines GROUP BY 1, 2"""
 )
 

@@ -240,7 +240,7 @@ def file_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _file_report_sql(source: str, unique: str, classified: str, delim: str) -> str:
-    return f"""SELECT '{source}' AS source, f.file, f.received_at,
+    return f"""SELECT '{source}' AS source, f.file, timezone('UTC', f.received_at) AS received_at,
   coalesce(c.n_data_lines, 0) AS n_data_lines, coalesce(c.n_accepted, 0) AS n_accepted,
   coalesce(c.n_rejected, 0) AS n_rejected, f.n_header_fields
 FROM (SELECT file, min(received_at) AS received_at,
@@ -261,3 +261,39 @@ FILE_LOAD_REPORT_SQL = COHORT_TABLES_SQL + "\nUNION ALL\n".join(
         _file_report_sql("annotation", "annotation_unique", "annotation_classified", "','"),
     ]
 )
+
+
+# -- entity missingness ----------------------------------------------------------------
+def entity_missingness_in(cohort: Cohort) -> DataFrame:
+    """Per layer and entity: delivered cells and how many hold no usable number.
+
+    A cell is every header position past the sample ID of an accepted line. It is missing
+    when it lies past the end of a short line, is not a number (``NA``, junk, empty), or is
+    ``nan``. Counting is a grouped aggregate, pre-aggregated on each partition.
+    """
+    cells = matrices.melt_cells(cohort.accepted_matrix_lines, keep_absent=True)
+    usable = is_number("cell") & number_value("cell").isNotNull()
+    agg = cells.groupBy("layer", "entity_id").agg(
+        F.count("*").alias("n_cells"),
+        F.count(F.when(~usable, 1)).alias("n_missing"),
+    )
+    return agg.select(
+        "layer", "entity_id", "n_cells", "n_missing",
+        (F.col("n_missing") / F.col("n_cells")).alias("missing_share"),
+    )
+
+
+def entity_missingness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return entity_missingness_in(Cohort(spark, source_dir))
+
+
+ENTITY_MISSINGNESS_SQL = (
+    COHORT_TABLES_SQL
+    + f""", all_cells AS (
+  SELECT layer, header[i + 1] AS entity_id, fields[i + 1] AS cell
+  FROM (SELECT layer, fields, header, unnest(range(1, len(header))) AS i FROM accepted_lines))
+SELECT layer, entity_id, count(*) AS n_cells,
+  count(*) FILTER (WHERE cell IS NULL OR {q.number_value("cell")} IS NULL) AS n_missing,
+  count(*) FILTER (WHERE cell IS NULL OR {q.number_value("cell")} IS NULL) / count(*) AS missing_share
+FROM all_cells GROUP BY 1, 2"""
+)

@@ -252,7 +252,7 @@ __all__ = ["LAYERS", "MatrixStreamLoader", "matrix_line_stream"]
 # Reference SQL (DuckDB) for the final state of the streamed registry and daily counts,
 # appended to ``omnicohort.cohort.COHORT_TABLES_SQL``.
 SAMPLE_REGISTRY_SQL = """SELECT sample_id, split_part(sample_id, '-', 1) AS subject_id,
-  split_part(sample_id, '-', 2) AS visit_id, min(received_at) AS first_received_at
+  split_part(sample_id, '-', 2) AS visit_id, timezone('UTC', min(received_at)) AS first_received_at
 FROM accepted_lines GROUP BY sample_id"""
 
 DAILY_INGEST_COUNTS_SQL = """, fact_days AS (

@@ -29,7 +29,9 @@ def test_layer_filter_prunes_partitions(spark, sf0001, scratch_dir):
     assert "PartitionFilters: [isnotnull(layer" in text and "transcriptome" in text
 
 
-def test_header_join_adds_no_exchange(spark, sf0001):
+def test_header_attach_reads_once_and_shuffles_once(spark, sf0001):
     text = plan(Cohort(spark, sf0001).layer_lines("proteome"))
-    # One exchange per scan of the landing table (data lines and header lines), none more.
-    assert text.count("Exchange hashpartitioning") == 2
+    # The landing table is scanned once and hash-partitioned by file once; deduplication
+    # and the header window reuse that partitioning.
+    assert text.count("Exchange hashpartitioning") == 1
+    assert text.count("FileScan parquet") == 1

@@ -34,6 +34,7 @@ PAIRS = [
     (loading.numeric_token_parse, loading.NUMERIC_TOKEN_PARSE_SQL, False),
     (loading.category_value_counts, loading.CATEGORY_VALUE_COUNTS_SQL, False),
     (loading.file_load_report, loading.FILE_LOAD_REPORT_SQL, False),
+    (loading.entity_missingness, loading.ENTITY_MISSINGNESS_SQL, False),
     (profiles.entity_summary, profiles.ENTITY_SUMMARY_SQL, False),
     (profiles.sample_summary, profiles.SAMPLE_SUMMARY_SQL, False),
     (profiles.normalized_abundance, profiles.NORMALIZED_ABUNDANCE_SQL, False),
