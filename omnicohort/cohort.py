@@ -14,6 +14,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from omnicohort.operators import annotations, matrices, subjects
 from omnicohort.sources import lines as src
@@ -109,6 +110,28 @@ class Cohort:
         }
 
 
+class ReceivedCohort(Cohort):
+    """A cohort over the landing rows received in ``[since, before)``; either end may be open.
+
+    Used to load what had arrived by a date, or to pick up what arrived after one.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, since=None, before=None,
+                 layers: tuple[str, ...] = src.LAYERS):
+        super().__init__(spark, source_dir, layers)
+        self.since = since
+        self.before = before
+
+    def raw_lines(self, source: src.Source) -> DataFrame:
+        df = super().raw_lines(source)
+        at = F.col("received_at")
+        if self.since is not None:
+            df = df.filter(at >= F.lit(self.since))
+        if self.before is not None:
+            df = df.filter(at < F.lit(self.before))
+        return df
+
+
 # Reference SQL (DuckDB): a WITH clause defining the cleaned tables ``subject``, ``sample``,
 # ``visits``, ``abundance``, ``annotation`` and ``rejects`` (plus their intermediate steps)
 # over the five landing tables registered as views. Query reference SQL appends a SELECT.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from omnicohort import schemas
-from omnicohort.cohort import COHORT_TABLES_SQL, Cohort
+from omnicohort.cohort import COHORT_TABLES_SQL, Cohort, ReceivedCohort
 from omnicohort.operators import matrices, subjects
 from omnicohort.plans import questions
 from omnicohort.session import Files, fresh_dir
@@ -62,7 +62,7 @@ def create_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- load ------------------------------------------------------------------------------
-def _table_frames(cohort: Cohort) -> dict[str, DataFrame]:
+def table_frames(cohort: Cohort) -> dict[str, DataFrame]:
     """The six tables, with the shared line classifications kept for the length of a load.
 
     Subject and annotation lines are small. Of the matrix lines only the narrow status view
@@ -77,7 +77,7 @@ def _table_frames(cohort: Cohort) -> dict[str, DataFrame]:
     return cohort.tables()
 
 
-def _release(cohort: Cohort) -> None:
+def release_frames(cohort: Cohort) -> None:
     for df in (cohort.subject_lines, cohort.matrix_line_status, cohort.annotation_lines):
         df.unpersist()
 
@@ -95,6 +95,19 @@ def load_dataset_to(
 ) -> DataFrame:
     """Load the landing tables of ``source_dir`` into the dataset at ``dataset_dir``.
 
+    See ``load_cohort_to``.
+    """
+    return load_cohort_to(Cohort(spark, source_dir), dataset_dir, overwrite, resume)
+
+
+def load_cohort_to(
+    cohort: Cohort,
+    dataset_dir: str,
+    overwrite: bool = False,
+    resume: bool = False,
+) -> DataFrame:
+    """Write the cleaned tables of ``cohort`` into the dataset at ``dataset_dir``.
+
     * Refuses (``DatasetNotEmpty``) a dataset that holds rows unless ``overwrite``; the
       refusal happens before anything is written.
     * With ``resume``, continues the latest unpublished run: tables already marked done are
@@ -104,7 +117,7 @@ def load_dataset_to(
 
     Returns ``table_name, n_rows`` for the six tables, counted from the written files.
     """
-    ds = Dataset(spark, dataset_dir)
+    ds = Dataset(cohort.spark, dataset_dir)
     run_id = ds.open_run() if resume else None
     if resume and run_id is None and ds.current() is not None:
         return ds.counts()
@@ -113,8 +126,7 @@ def load_dataset_to(
             raise DatasetNotEmpty(f"{dataset_dir} already holds rows; request overwrite")
         run_id = ds.start_run("load")
     done = ds.done_tables(run_id)
-    cohort = Cohort(spark, source_dir)
-    frames = _table_frames(cohort)
+    frames = table_frames(cohort)
     try:
         for name in TABLES:
             if name not in done:
@@ -122,7 +134,7 @@ def load_dataset_to(
         if LOADED_LINES not in done:
             done[LOADED_LINES] = ds.write_extra(run_id, LOADED_LINES, _loaded_lines(cohort))
     finally:
-        _release(cohort)
+        release_frames(cohort)
     ds.publish(done, run_id)
     return ds.counts()
 
@@ -188,20 +200,6 @@ def append_matrix_lines(ds: Dataset, cohort: Cohort) -> DataFrame:
     )
 
 
-class _FilteredCohort(Cohort):
-    """A cohort over the matrix lines received before or at/after a cutoff."""
-
-    def __init__(self, spark, source_dir, cutoff: dt.datetime, before: bool):
-        super().__init__(spark, source_dir)
-        self.cutoff = cutoff
-        self.before = before
-
-    def raw_lines(self, source):
-        df = super().raw_lines(source)
-        at = F.col("received_at")
-        return df.filter(at < F.lit(self.cutoff)) if self.before else df.filter(at >= F.lit(self.cutoff))
-
-
 DEFAULT_CUTOFF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 
@@ -214,7 +212,7 @@ def append_new_samples(
     second step added to sample, visits, abundance and rejects.
     """
     ds = Dataset(spark, fresh_dir(spark, "datasets"))
-    first = _FilteredCohort(spark, source_dir, cutoff, before=True)
+    first = ReceivedCohort(spark, source_dir, before=cutoff)
     run_id = ds.start_run("load")
     first.matrix_line_status = first.matrix_line_status.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -230,7 +228,7 @@ def append_new_samples(
     finally:
         first.matrix_line_status.unpersist()
     ds.publish(tables, run_id)
-    return append_matrix_lines(ds, _FilteredCohort(spark, source_dir, cutoff, before=False))
+    return append_matrix_lines(ds, ReceivedCohort(spark, source_dir, since=cutoff))
 
 
 # -- subject upsert --------------------------------------------------------------------

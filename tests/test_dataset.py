@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from omnicohort.cohort import Cohort
+from omnicohort.cohort import Cohort, ReceivedCohort
 from omnicohort.plans import dataset
 from omnicohort.sources.dataset import Dataset, DatasetNotEmpty
 from tests.helpers import assert_same_rows
@@ -58,15 +58,15 @@ def test_append_equals_full_load(spark, odd, scratch_dir):
     ds = Dataset(spark, root)
     run_id = ds.start_run("load")
     ds.publish({}, run_id)
-    dataset.append_matrix_lines(ds, dataset._FilteredCohort(spark, odd, cutoff, before=True))
-    added = dataset.append_matrix_lines(ds, dataset._FilteredCohort(spark, odd, cutoff, before=False))
+    dataset.append_matrix_lines(ds, ReceivedCohort(spark, odd, before=cutoff))
+    added = dataset.append_matrix_lines(ds, ReceivedCohort(spark, odd, since=cutoff))
     full = Cohort(spark, odd)
     for name in ("sample", "visits", "abundance"):
         assert_same_rows(ds.table(name).collect(), getattr(full, name).collect())
     from omnicohort.operators import matrices
 
     assert_same_rows(ds.rejects.collect(), matrices.matrix_rejects(full.matrix_lines).collect())
-    again = dataset.append_matrix_lines(ds, dataset._FilteredCohort(spark, odd, cutoff, before=False))
+    again = dataset.append_matrix_lines(ds, ReceivedCohort(spark, odd, since=cutoff))
     assert all(r.n_rows_added == 0 for r in again.collect())
     assert {r.table_name for r in added.collect()} == {"sample", "visits", "abundance", "rejects"}
 
