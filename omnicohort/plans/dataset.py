@@ -86,18 +86,23 @@ def _loaded_lines(cohort: Cohort) -> DataFrame:
     return cohort.matrix_line_status.select("layer", "file", "line_no")
 
 
+class RejectedLines(ValueError):
+    """Raised by a strict load when any landing line is rejected."""
+
+
 def load_dataset_to(
     spark: SparkSession,
     source_dir: str,
     dataset_dir: str,
     overwrite: bool = False,
     resume: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Load the landing tables of ``source_dir`` into the dataset at ``dataset_dir``.
 
     See ``load_cohort_to``.
     """
-    return load_cohort_to(Cohort(spark, source_dir), dataset_dir, overwrite, resume)
+    return load_cohort_to(Cohort(spark, source_dir), dataset_dir, overwrite, resume, strict)
 
 
 def load_cohort_to(
@@ -105,6 +110,7 @@ def load_cohort_to(
     dataset_dir: str,
     overwrite: bool = False,
     resume: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Write the cleaned tables of ``cohort`` into the dataset at ``dataset_dir``.
 
@@ -114,6 +120,8 @@ def load_cohort_to(
       kept, the rest are written into fresh folders; partial folders of the stopped run are
       never named by a manifest and so never read. Resuming a completed load changes nothing.
     * A missing landing table logs a warning and loads as empty.
+    * With ``strict``, any rejected line raises ``RejectedLines`` before anything is written;
+      otherwise rejected lines go to the ``rejects`` table.
 
     Returns ``table_name, n_rows`` for the six tables, counted from the written files.
     """
@@ -121,13 +129,18 @@ def load_cohort_to(
     run_id = ds.open_run() if resume else None
     if resume and run_id is None and ds.current() is not None:
         return ds.counts()
-    if run_id is None:
-        if ds.holds_rows() and not overwrite:
-            raise DatasetNotEmpty(f"{dataset_dir} already holds rows; request overwrite")
-        run_id = ds.start_run("load")
-    done = ds.done_tables(run_id)
+    if run_id is None and ds.holds_rows() and not overwrite:
+        raise DatasetNotEmpty(f"{dataset_dir} already holds rows; request overwrite")
     frames = table_frames(cohort)
     try:
+        if strict:
+            summary = frames["rejects"].groupBy("source", "reason").count().collect()
+            if summary:
+                detail = ", ".join(f"{r.source}/{r.reason}: {r['count']}" for r in summary)
+                raise RejectedLines(f"rejected lines ({detail}); nothing was written")
+        if run_id is None:
+            run_id = ds.start_run("load")
+        done = ds.done_tables(run_id)
         for name in TABLES:
             if name not in done:
                 done[name] = ds.write_table(run_id, name, frames[name])

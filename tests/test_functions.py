@@ -80,3 +80,38 @@ def test_utc_day_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert day == dt.date(2026, 3, 1)
     assert df.select(F.lit(1)).count() == 1
+
+
+def _reference_number(token: str):
+    """The grammar written with Python's re, and the value Python's float gives."""
+    import re
+
+    grammar = re.compile(
+        r" *(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+        r"|[+-]?(?:[iI][nN][fF](?:[iI][nN][iI][tT][yY])?)|[nN][aA][nN]) *",
+        re.ASCII,
+    )
+    if not grammar.fullmatch(token):
+        return False, None
+    value = float(token.strip(" "))
+    if math.isnan(value):
+        return True, None
+    return True, 0.0 if value == 0 else value
+
+
+def test_random_tokens_follow_the_grammar(spark):
+    import random
+
+    rng = random.Random(3)
+    alphabet = list("0123456789") * 3 + list(".eE+- infaINFAty") + ["nan", "inf", "infinity", "1d", "_"]
+    tokens = {"".join(rng.choice(alphabet) for _ in range(rng.randint(0, 7))) for _ in range(4000)}
+    df = spark.createDataFrame([(t,) for t in sorted(tokens)], "t string")
+    rows = df.select("t", is_number("t").alias("ok"), number_value("t").alias("v")).collect()
+    assert len(rows) == len(tokens)
+    for r in rows:
+        ok, value = _reference_number(r.t)
+        assert r.ok == ok, r.t
+        if value is None:
+            assert r.v is None, r.t
+        else:
+            assert r.v == value, r.t
