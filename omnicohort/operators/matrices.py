@@ -23,18 +23,6 @@ from omnicohort.functions import sql_text as q
 from omnicohort.operators import reasons
 from omnicohort.sources.lines import Source, data_lines
 
-CLASSIFIED_COLUMNS = [
-    "layer",
-    "file",
-    "line_no",
-    "line",
-    "received_at",
-    "fields",
-    "header",
-    "sample_id",
-    "reason",
-]
-
 
 def classify_matrix_lines(unique: DataFrame, source: Source) -> DataFrame:
     """Data lines of one matrix with ``fields``, their file's ``header`` and ``reason``.

@@ -9,7 +9,6 @@ are derived from it; a lost executor's blocks are recomputed from the lineage.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +23,6 @@ from omnicohort.session import Files, fresh_dir
 from omnicohort.sources import lines as src
 from omnicohort.sources.dataset import Dataset, DatasetNotEmpty
 
-log = logging.getLogger(__name__)
-
 TABLES = tuple(schemas.DATASET_TABLES)
 
 # Auxiliary table of a dataset: the matrix data lines already loaded, for idempotent appends.

@@ -1,7 +1,7 @@
 """The nine named cohort questions and the age/BMI density grid.
 
 Each question has two forms: ``<name>_in(tables, ...)`` runs over any object exposing the
-cleaned tables (a ``Cohort`` built from landing lines or a ``StoredCohort`` read from a
+cleaned tables (a ``Cohort`` built from landing lines or a ``Dataset`` read from a
 written dataset), and ``<name>(spark, source_dir, ...)`` builds the tables from a folder of
 landing tables. The constants from the original questions are the parameter defaults.
 """

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DoubleType,
     LongType,
     StringType,
@@ -95,5 +94,3 @@ DATASET_TABLES = {
     "annotation": ANNOTATION,
     "rejects": REJECTS,
 }
-
-FLAG = BooleanType()
