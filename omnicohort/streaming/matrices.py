@@ -7,7 +7,8 @@ micro-batch is applied by ``foreachBatch`` to a state folder organised like a ``
   replayed micro-batch add nothing;
 * ``headers``: the header of every file seen so far;
 * ``pending`` and ``resolved``: data lines that arrived before their file's header, and the
-  ones later melted once it arrived;
+  ones of them later melted once it arrived (or quarantined), so both stay as small as the
+  early-arriving lines;
 * ``abundance``, ``rejects``, ``registry_log`` and ``daily_log``: the outputs, appended.
 
 Every micro-batch publishes a new manifest naming its epoch; a restarted query that replays
@@ -105,7 +106,11 @@ class MatrixStreamLoader:
         headers = self._state("headers").unionByName(new_headers)
         new_data = new.filter(is_data_line()).select(*PENDING.fieldNames())
         waiting = self._state("pending").join(self._state("resolved"), KEY, "left_anti")
-        candidates = new_data.unionByName(waiting)
+        # Tag where each candidate came from: only lines released from ``pending`` need to be
+        # recorded as resolved, so that table stays as small as the early-arriving lines.
+        candidates = new_data.withColumn("waited", F.lit(False)).unionByName(
+            waiting.withColumn("waited", F.lit(True))
+        )
         ready = candidates.join(headers, ["layer", "file"]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             classified = self._classify(ready)
@@ -122,7 +127,7 @@ class MatrixStreamLoader:
                 "ledger": new.select(*KEY),
                 "headers": new_headers,
                 "pending": new_data.join(headers, ["layer", "file"], "left_anti"),
-                "resolved": ready.select(*KEY),
+                "resolved": ready.filter("waited").select(*KEY),
                 "registry_log": accepted.groupBy("sample_id").agg(
                     F.min("received_at").alias("first_received_at")
                 ),

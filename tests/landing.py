@@ -29,6 +29,7 @@ def write_landing(folder: str, files: dict[str, tuple[str, str, dt.datetime]]) -
     for table, data in rows.items():
         df = pd.DataFrame(data, columns=["file", "line_no", "line", "received_at"])
         df["line_no"] = df["line_no"].astype("int64")
-        df["received_at"] = pd.to_datetime(df["received_at"], utc=True)
+        # Microseconds, the precision of Spark's timestamp type.
+        df["received_at"] = pd.to_datetime(df["received_at"], utc=True).astype("datetime64[us, UTC]")
         df.to_parquet(os.path.join(folder, f"{table}.parquet"), index=False)
     return folder
