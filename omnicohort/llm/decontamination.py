@@ -33,7 +33,7 @@ MIN_SCORE = 0.6
 #: Part of an item's word 5-grams, over question and answer, that confirms a candidate.
 MIN_OVERLAP = 0.75
 GRAM_WORDS = 5
-BLOCK_ITEMS = 32
+BLOCK_ITEMS = 8
 INDEX_BYTES = 64 << 20
 
 
