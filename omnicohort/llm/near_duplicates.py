@@ -18,7 +18,8 @@ The orders are range-partitioned with the class as last key, so a region of any
 over tasks; every class has a fixed number of neighbours, so candidates grow with the rows.
 
 Null, empty and blank texts have an empty set and are linked with nothing. Repeated ids
-are allowed: each row is judged by its own text. Columns other than the id and the text are ignored.
+are allowed: each row is judged by its own text. Rows without an id are linked with nothing.
+Columns other than the id and the text are ignored.
 """
 
 from __future__ import annotations
@@ -211,7 +212,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         texts.mapInArrow(_describe, "id long, n_shingles long, set_name binary, signature binary"), "near-duplicates"
     )
     classes = materialise(
-        described.where("set_name is not null").groupBy("set_name").agg(F.min("id").alias("id"), F.first("signature").alias("signature")),
+        described.where("set_name is not null and id is not null").groupBy("set_name").agg(F.min("id").alias("id"), F.first("signature").alias("signature")),
         "near-duplicates",
     )
     low_bytes = classes.select("id", "signature").mapInArrow(_low_bytes, "id long, signature binary")
@@ -252,7 +253,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     of_class = classes.join(component, "id").select("set_name", "component")
     reached = F.coalesce("component", "id")
     return described.join(of_class, "set_name", "left").select(
-        F.col("id").alias(id_col), "n_shingles", reached.alias("component_id"), (reached == F.col("id")).alias("kept")
+        F.col("id").alias(id_col), "n_shingles", reached.alias("component_id"), F.coalesce(reached == F.col("id"), F.lit(True)).alias("kept")
     )
 
 
