@@ -38,11 +38,12 @@ from omnicohort.llm.tables import materialise, read_table
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 #: Sorted orders in a forest, the signature values each sorts by, and the values in common
-#: that make neighbours candidates. At similarity 0.75 a pair shares two values in at least
-#: one of 16 orders with a probability of 1 - 2e-6.
+#: that make neighbours candidates: the first ones, and so many of all. At similarity 0.75 a
+#: pair has them in at least one of 16 orders with a probability of 1 - 5e-6.
 ORDERS = 16
 DEPTH = 6
 LEAST_PREFIX = 2
+LEAST_COMMON = 4
 #: How many following classes of an order each class is compared with.
 NEIGHBOURS = 4
 #: Share of equal signature values below which a pair isn't confirmed on its sets. At
@@ -164,7 +165,8 @@ def _neighbours(batches):
         tree, keys, ids, component = rows
         pairs = []
         for a, b in _compared(component):
-            near = (tree[a] == tree[b]) & (keys[a, :LEAST_PREFIX] == keys[b, :LEAST_PREFIX]).all(1) & (component[a] != component[b])
+            common = keys[a] == keys[b]
+            near = common[:, :LEAST_PREFIX].all(1) & (common.sum(1) >= LEAST_COMMON) & (tree[a] == tree[b]) & (component[a] != component[b])
             pairs.append(np.sort(np.stack((ids[a][near], ids[b][near])), axis=0))
         found = np.unique(np.concatenate(pairs, axis=1), axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
