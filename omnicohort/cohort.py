@@ -31,7 +31,7 @@ class Cohort:
         return src.read_lines(self.spark, self.source_dir, source)
 
     def unique_lines(self, source: src.Source) -> DataFrame:
-        return src.unique_lines(self.raw_lines(source))
+        return src.unique_lines(self.raw_lines(source), source)
 
     # -- subjects ------------------------------------------------------------------------
     @cached_property

@@ -113,7 +113,7 @@ def load_cohort_to(
 
     * Refuses (``DatasetNotEmpty``) a dataset that holds rows unless ``overwrite``; the
       refusal happens before anything is written.
-    * With ``resume``, continues the latest unpublished run: tables already marked done are
+    * With ``resume``, continues the latest load if it was never published: tables already marked done are
       kept, the rest are written into fresh folders; partial folders of the stopped run are
       never named by a manifest and so never read. Resuming a completed load changes nothing.
     * A missing landing table logs a warning and loads as empty.
@@ -124,7 +124,7 @@ def load_cohort_to(
     """
     ds = Dataset(cohort.spark, dataset_dir)
     run_id = ds.open_run() if resume else None
-    if resume and run_id is None and ds.current() is not None:
+    if resume and run_id is None and ds.holds_rows():
         return ds.counts()
     if run_id is None and ds.holds_rows() and not overwrite:
         raise DatasetNotEmpty(f"{dataset_dir} already holds rows; request overwrite")

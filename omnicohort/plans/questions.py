@@ -172,7 +172,7 @@ GROUP BY pathway HAVING count(*) >= 10 ORDER BY annotation_count DESC, pathway A
 def max_abundance_in(tables, entity: str = "A1BG", subject: str = "ZOZOW1T") -> DataFrame:
     facts = tables.layer_abundance("transcriptome")
     return facts.filter(
-        (F.col("entity_id") == entity) & (subject_of() == subject)
+        (F.col("entity_id") == entity) & F.col("sample_id").startswith(f"{subject}-")
     ).agg(F.max("abundance").alias("max_abundance"))
 
 

@@ -34,13 +34,19 @@ def build_session(app_name: str = "omnicohort", master: str | None = None) -> Sp
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a local one only when unset."""
+    """The shared checkpoint folder of the session.
+
+    A local session without one gets a temporary folder. On a cluster each executor would write
+    to its own disk, so that is an error.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="omnicohort-checkpoints-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
     spark.sparkContext.setCheckpointDir(local)
@@ -75,17 +81,22 @@ class Files:
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
     def write_json_once(self, path: str, payload: dict) -> bool:
-        """Create ``path`` holding ``payload``; False when it already exists."""
+        """Create ``path`` holding ``payload``; False when it already exists.
+
+        The file is written under a hidden name and renamed, so a stopped write leaves no half
+        of it under its own name.
+        """
         fs, p = self._fs(path)
         if fs.exists(p):
             return False
         data = json.dumps(payload, sort_keys=True).encode("utf-8")
-        out = fs.create(p, False)
+        hidden = self._fs(f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")[1]
+        out = fs.create(hidden, False)
         try:
             out.write(bytearray(data))
         finally:
             out.close()
-        return True
+        return bool(fs.rename(hidden, p))
 
     def read_json(self, path: str) -> dict:
         fs, p = self._fs(path)

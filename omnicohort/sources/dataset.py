@@ -54,15 +54,11 @@ class Dataset:
         m = self.current()
         return bool(m) and any(t["n_rows"] for t in m["tables"].values())
 
-    def publish(self, tables: dict[str, dict], run_id: str, **extra) -> dict:
-        """Make ``tables`` current in one step: write the next manifest number.
-
-        ``extra`` fields (such as the stream epochs applied) are recorded in the same file,
-        so they become current together with the tables.
-        """
+    def publish(self, tables: dict[str, dict], run_id: str) -> dict:
+        """Make ``tables`` current in one step: write the next manifest number."""
         names = self._manifest_names()
         seq = int(names[-1].split(".")[0]) + 1 if names else 1
-        manifest = {"seq": seq, "run_id": run_id, "tables": tables, **extra}
+        manifest = {"seq": seq, "run_id": run_id, "tables": tables}
         if not self.files.write_json_once(f"{self.root}/{MANIFESTS}/{seq:010d}.json", manifest):
             raise RuntimeError(f"manifest {seq} of {self.root} was published concurrently")
         return manifest
@@ -73,10 +69,11 @@ class Dataset:
         self.files.write_json_once(f"{self.root}/{RUNS}/{run_id}/_run.json", {"kind": kind})
         return run_id
 
-    def open_run(self) -> str | None:
-        """The latest started run that was never published, if any."""
+    def open_run(self, kind: str = "load") -> str | None:
+        """The latest started run of a kind, if it was never published."""
         runs = [r for r in self.files.list_names(f"{self.root}/{RUNS}")
-                if self.files.exists(f"{self.root}/{RUNS}/{r}/_run.json")]
+                if self.files.exists(f"{self.root}/{RUNS}/{r}/_run.json")
+                and self.files.read_json(f"{self.root}/{RUNS}/{r}/_run.json")["kind"] == kind]
         if not runs:
             return None
         published = {self.files.read_json(f"{self.root}/{MANIFESTS}/{n}")["run_id"]

@@ -4,10 +4,10 @@ Each landing table holds one row per line of a delivered file: ``file``, ``line_
 ``line`` and ``received_at``. A file delivered twice under the same name produces identical
 rows for the same ``(file, line_no)``; those copies are one line.
 
-The first step of every loader is ``unique_lines``: it shuffles the rows once by ``file``
-and collapses copies inside that partitioning. Keeping ``file`` as the partitioning key means
-that a later join of data lines to their own file's header needs no second exchange, and no
-file is large enough to skew a partition (a file holds at most a few hundred lines).
+The first step of every loader is ``unique_lines``, which collapses those copies. Lines of a
+matrix are shuffled by ``file``, so that attaching their own file's header needs no second
+exchange; a matrix file holds a few hundred lines at most. Subject and annotation files can be
+of any size and need no header, so their lines spread over all tasks.
 """
 
 from __future__ import annotations
@@ -75,17 +75,14 @@ def read_lines(spark: SparkSession, source_dir: str, source: Source) -> DataFram
         return spark.createDataFrame([], schemas.LINE)
 
 
-def unique_lines(lines: DataFrame) -> DataFrame:
+def unique_lines(lines: DataFrame, source: Source) -> DataFrame:
     """One row per ``(file, line_no)``: collapse copies from repeated deliveries.
 
-    Hash-partitions by ``file`` once; the aggregate that follows is satisfied by that
-    partitioning, and so are later joins on ``file``.
+    Matrix lines are hash-partitioned by ``file`` once, which later steps on a file reuse.
     """
-    return (
-        lines.repartition("file")
-        .groupBy("file", "line_no", "line")
-        .agg(F.min("received_at").alias("received_at"))
-    )
+    if source in MATRICES:
+        lines = lines.repartition("file")
+    return lines.groupBy("file", "line_no", "line").agg(F.min("received_at").alias("received_at"))
 
 
 def is_data_line(line_no: Column | None = None, line: Column | None = None) -> Column:

@@ -11,9 +11,9 @@ micro-batch is applied by ``foreachBatch`` to a state folder organised like a ``
   early-arriving lines;
 * ``abundance``, ``rejects``, ``registry_log`` and ``daily_log``: the outputs, appended.
 
-Every micro-batch publishes a new manifest naming its epoch; a restarted query that replays
-an epoch finds it published and skips it, and files of an epoch that failed half-way are
-never named by a manifest. Progress of the source lives in the stream's checkpoint folder.
+Every micro-batch publishes a new manifest with all of its outputs, the ledger included. A
+replayed batch finds its lines in the ledger and adds nothing, also under a new checkpoint
+folder, and files of a batch that failed half-way are never named by a manifest.
 
 A data line is melted only once its file's header is known. Lines still waiting when the
 landing is complete are quarantined with reason ``no_header`` by ``quarantine_headerless``.
@@ -82,14 +82,8 @@ class MatrixStreamLoader:
             return self.ds.extra(name, STATE[name])
         return self.ds.table(name)
 
-    def _published_epochs(self) -> set[int]:
-        m = self.ds.current()
-        return set(m.get("epochs", [])) if m else set()
-
     # -- one micro-batch -----------------------------------------------------------------
     def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        if epoch_id in self._published_epochs():
-            return
         rows = batch.groupBy("layer", "file", "line_no", "line").agg(
             F.min("received_at").alias("received_at")
         )
@@ -173,7 +167,7 @@ class MatrixStreamLoader:
         )
 
     def _publish(self, parts: dict[str, DataFrame], epoch_id: int) -> None:
-        m = self.ds.current() or {"tables": {}, "epochs": []}
+        m = self.ds.current() or {"tables": {}}
         tables = {k: dict(v) for k, v in m["tables"].items()}
         run_id = self.ds.start_run(f"epoch-{epoch_id}")
         for name, df in parts.items():
@@ -184,8 +178,7 @@ class MatrixStreamLoader:
             prior = tables.get(name, {"paths": [], "n_rows": 0})
             tables[name] = {"paths": prior["paths"] + entry["paths"],
                             "n_rows": prior["n_rows"] + entry["n_rows"]}
-        # The epoch is recorded in the same manifest file that names its outputs.
-        self.ds.publish(tables, run_id, epochs=m.get("epochs", []) + [epoch_id])
+        self.ds.publish(tables, run_id)
 
     # -- running -------------------------------------------------------------------------
     def run(self, landing: dict[str, str], checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
@@ -213,7 +206,7 @@ class MatrixStreamLoader:
             F.count("*").alias("n_rejected"),
             F.lit(0).cast("bigint").alias("n_facts"),
         )
-        m = self.ds.current() or {"tables": {}, "epochs": []}
+        m = self.ds.current() or {"tables": {}}
         tables = {k: dict(v) for k, v in m["tables"].items()}
         run_id = self.ds.start_run("quarantine")
         for name, df in (("rejects", rejects), ("resolved", waiting.select(*KEY)), ("daily_log", daily)):
@@ -222,7 +215,7 @@ class MatrixStreamLoader:
             prior = tables.get(name, {"paths": [], "n_rows": 0})
             tables[name] = {"paths": prior["paths"] + entry["paths"],
                             "n_rows": prior["n_rows"] + entry["n_rows"]}
-        self.ds.publish(tables, run_id, epochs=m.get("epochs", []))
+        self.ds.publish(tables, run_id)
 
     # -- results -------------------------------------------------------------------------
     def abundance(self) -> DataFrame:

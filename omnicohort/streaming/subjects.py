@@ -1,11 +1,10 @@
 """Streaming upsert of subject lines: the latest delivery per subject wins.
 
-Subject landing rows arrive as a file stream. Candidate lines (seven fields, numbers valid)
-feed a stateful streaming aggregation that keeps, per subject ID, the latest delivery by
-(``received_at``, file, ``line_no``); its state lives in the stream's checkpoint, so a restart
-resumes where it stopped. Each micro-batch's updated rows are appended to a log published
-through a manifest (a replayed epoch is skipped), and the table is the latest row per subject
-over that log. A late-arriving older line never wins, whatever the arrival order.
+Subject landing rows arrive as a file stream. Of each micro-batch's candidate lines (seven
+fields, numbers valid) the latest delivery per subject ID, by (``received_at``, file,
+``line_no``), is appended to a log published through a manifest, and the table is the latest
+row per subject over that log. A replayed batch appends rows that change nothing, so a stream
+can stop anywhere, and a late-arriving older line never wins.
 """
 
 from __future__ import annotations
@@ -47,23 +46,18 @@ class SubjectStreamUpsert:
         self.spark = spark
         self.ds = Dataset(spark, state_dir)
 
-    def apply_batch(self, updated: DataFrame, epoch_id: int) -> None:
-        m = self.ds.current() or {"tables": {}, "epochs": []}
-        if epoch_id in set(m.get("epochs", [])):
-            return
-        rows = updated.select(
-            "subject_id",
-            *[F.col("w")[c].alias(c) for c in ("race", "sex", "age", "bmi", "sspg_level", "insulin_status")],
-            F.col("w.received_at").alias("received_at"),
-            F.col("w.file").alias("file"),
-            F.col("w.line_no").alias("line_no"),
-        )
+    def apply_batch(self, lines: DataFrame, epoch_id: int) -> None:
+        columns = ["race", "sex", "age", "bmi", "sspg_level", "insulin_status"]
+        order = ["received_at", "file", "line_no"]
+        latest = subject_candidates(lines).groupBy("subject_id").agg(F.max(F.struct(*order, *columns)).alias("w"))
+        rows = latest.select("subject_id", *(F.col("w")[c].alias(c) for c in columns + order))
+        m = self.ds.current() or {"tables": {}}
         tables = {k: dict(v) for k, v in m["tables"].items()}
         run_id = self.ds.start_run(f"epoch-{epoch_id}")
         entry = self.ds.write_extra(run_id, LOG, rows)
         prior = tables.get(LOG, {"paths": [], "n_rows": 0})
         tables[LOG] = {"paths": prior["paths"] + entry["paths"], "n_rows": prior["n_rows"] + entry["n_rows"]}
-        self.ds.publish(tables, run_id, epochs=m.get("epochs", []) + [epoch_id])
+        self.ds.publish(tables, run_id)
 
     def run(self, landing_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
         """Apply every subject landing file present now, resuming from the checkpoint."""
@@ -72,13 +66,8 @@ class SubjectStreamUpsert:
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(landing_dir)
         )
-        cols = ["race", "sex", "age", "bmi", "sspg_level", "insulin_status"]
-        latest = subject_candidates(lines).groupBy("subject_id").agg(
-            F.max(F.struct("received_at", "file", "line_no", *cols)).alias("w")
-        )
         query = (
-            latest.writeStream.outputMode("update")
-            .foreachBatch(self.apply_batch)
+            lines.writeStream.foreachBatch(self.apply_batch)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True)
             .start()

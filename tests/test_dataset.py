@@ -6,10 +6,13 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from omnicohort.cohort import Cohort, ReceivedCohort
 from omnicohort.plans import dataset
+from omnicohort.session import Files
 from omnicohort.sources.dataset import Dataset, DatasetNotEmpty
+from omnicohort.sources.lines import SUBJECTS, unique_lines
 from tests.helpers import assert_same_rows
 
 
@@ -52,6 +55,39 @@ def test_resume_after_stop(spark, odd, scratch_dir):
     assert again == resumed
 
 
+def test_resume_leaves_a_stopped_append_alone(spark, sf0001, scratch_dir):
+    root = os.path.join(scratch_dir, "ds")
+    loaded = counts(dataset.load_dataset_to(spark, sf0001, root))
+    ds = Dataset(spark, root)
+    ds.write_table(ds.start_run("append"), "sample", ds.sample.limit(0))
+    assert counts(dataset.load_dataset_to(spark, sf0001, root, resume=True)) == loaded
+
+
+def test_resume_of_a_created_dataset_loads_it(spark, sf0001, scratch_dir):
+    root = os.path.join(scratch_dir, "ds")
+    dataset.create_dataset_at(spark, root)
+    assert counts(dataset.load_dataset_to(spark, sf0001, root, resume=True)) == expected_counts(Cohort(spark, sf0001))
+
+
+def test_stopped_manifest_write_is_never_read(spark, scratch_dir):
+    files, path = Files(spark), os.path.join(scratch_dir, "m", "1.json")
+    assert files.write_json_once(path, {"a": 1}) and not files.write_json_once(path, {"a": 2})
+    assert files.read_json(path) == {"a": 1} and files.list_names(os.path.join(scratch_dir, "m")) == ["1.json"]
+
+
+def test_one_large_subject_file_spreads_over_tasks(spark):
+    lines = spark.range(20_000).select(
+        F.lit("subjects/a.csv").alias("file"), F.col("id").alias("line_no"), F.col("id").cast("string").alias("line"), F.current_timestamp().alias("received_at")
+    )
+    unique = unique_lines(lines, SUBJECTS).withColumn("task", F.spark_partition_id())
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = [r["count"] for r in unique.groupBy("task").count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum(sizes) == 20_000 and max(sizes) <= 20_000 / 4
+
+
 def test_append_equals_full_load(spark, odd, scratch_dir):
     cutoff = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
     root = os.path.join(scratch_dir, "ds")

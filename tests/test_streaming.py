@@ -40,8 +40,9 @@ def test_matrix_stream_matches_batch(spark, odd, scratch_dir):
             half = len(ms) // 2
             deliver(spark, odd, m, landing[m.name], ms[half:] if leg == 1 else ms[:half])
         loader.run(landing, checkpoint, max_files_per_trigger=2)
-    # A restart with nothing new adds nothing.
+    # Neither a restart with nothing new nor one that has lost its checkpoint adds anything.
     loader.run(landing, checkpoint, max_files_per_trigger=2)
+    loader.run(landing, os.path.join(scratch_dir, "fresh-checkpoint"), max_files_per_trigger=50)
     loader.quarantine_headerless()
     batch = Cohort(spark, odd)
     assert_same_rows(loader.abundance().collect(), batch.abundance.collect())
@@ -49,6 +50,8 @@ def test_matrix_stream_matches_batch(spark, odd, scratch_dir):
     first = batch.accepted_matrix_lines.groupBy("sample_id").agg(F.min("received_at").alias("t"))
     expected = batch.sample.join(first, "sample_id").select("sample_id", "subject_id", "visit_id", "t")
     assert_same_rows(loader.registry().collect(), expected.collect())
+    daily = loader.daily_counts().agg(F.sum("n_rejected"), F.sum("n_facts")).first()
+    assert tuple(daily) == (loader.rejects().count(), batch.abundance.count())
 
 
 def test_subject_stream_matches_upsert(spark, odd, scratch_dir):
@@ -59,6 +62,7 @@ def test_subject_stream_matches_upsert(spark, odd, scratch_dir):
     for part in (months[len(months) // 2:], months[: len(months) // 2]):
         deliver(spark, odd, SUBJECTS, landing, part)
         upsert.run(landing, checkpoint)
+    upsert.run(landing, os.path.join(scratch_dir, "fresh-checkpoint"))
     assert_same_rows(upsert.table().collect(), dataset.upsert_subjects(spark, odd).collect())
 
 
