@@ -145,7 +145,10 @@ def assign_shards(
         ),
         "sharding",
     )
-    same_text = measured.groupBy("text_crc32", "size").agg(*(F.min(c).alias(c) for c in ("source_code", "lang_code")))
+    # Written first, so that the join can split the rows of a text that is copied very often.
+    same_text = materialise(
+        measured.groupBy("text_crc32", "size").agg(*(F.min(c).alias(c) for c in ("source_code", "lang_code"))), "sharding"
+    )
     rows = materialise(measured.drop("source_code", "lang_code").join(same_text, ["text_crc32", "size"]), "sharding")
     placed = grow_tree(rows, shards).withColumn("part", (F.col("spread") % SLOT_PARTS).cast("int"))
     counts = placed.groupBy(F.col("shard").alias("in_shard"), F.col("part").alias("in_part")).agg(F.count("*").alias("n"))
