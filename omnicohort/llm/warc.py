@@ -250,8 +250,10 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
         F.coalesce(F.encode(F.col(payload_col).cast("string"), "UTF-8"), F.lit(b"")).alias("payload"),
     ).withColumn("sha1", F.unhex(F.sha1("payload")))
     originals = rows.where(F.length("payload") >= LEAST_REVISIT_BYTES).groupBy("sha1").agg(F.max("page_id").alias("largest"), F.count("*").alias("n"))
-    # Only payloads that occur more than once need their original looked up.
-    linked = rows.join(originals.where("n > 1").select("sha1", "largest"), "sha1", "left").select(
+    # Only payloads that occur more than once need their original looked up. They are written
+    # first, so that the join can split the rows of a payload that is served very often.
+    repeated = materialise(originals.where("n > 1").select("sha1", "largest"), "captures")
+    linked = rows.join(repeated, "sha1", "left").select(
         "page_id", "url", "payload", capture_key(F.col("url"), F.col("page_id")).alias("key"),
         F.when(F.col("largest") != F.col("page_id"), F.col("largest")).alias("original"),
     )
