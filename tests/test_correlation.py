@@ -67,3 +67,18 @@ def test_pairs_match_brute_force(spark, scratch_dir):
     assert (merged["n_x"] == merged["n_y"]).all()
     assert np.allclose(merged["r_x"], merged["r_y"], atol=1e-9)
     assert not any("G03" in (a, b) for a, b in zip(got.entity_a, got.entity_b))
+
+
+def test_outlier_in_an_unshared_sample_keeps_the_pair(spark, scratch_dir):
+    """One huge value that the other entity lacks doesn't change r over the shared samples."""
+    rng = np.random.default_rng(8)
+    a = rng.normal(50, 10, 40)
+    b = 2 * a + rng.normal(0, 0.2, 40)
+    # Made up for the test: sample 40 has a value of A only.
+    rows = [f"S{i}-1\t{x!r}\t{y!r}" for i, (x, y) in enumerate(zip(a.tolist(), b.tolist()))] + ["S40-1\t5e10\tNA"]
+    text = "\n".join(["SampleID\tA\tB", *rows])
+    at = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    cohort = Cohort(spark, write_landing(os.path.join(scratch_dir, "landing"), {"proteome/p.tsv": ("proteome", text, at)}))
+    (pair,) = correlation.entity_correlation_pairs_in(cohort).collect()
+    assert (pair.entity_a, pair.entity_b, pair.n) == ("A", "B", 40)
+    assert abs(pair.r - np.corrcoef(a, b)[0, 1]) < 1e-9
