@@ -217,7 +217,6 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         described.where("set_name is not null and id is not null").groupBy("set_name").agg(F.min("id").alias("id"), F.first("signature").alias("signature")),
         "near-duplicates",
     )
-    low_bytes = classes.select("id", "signature").mapInArrow(_low_bytes, "id long, signature binary")
     component = classes.select("id", F.col("id").alias("component")).distinct()
     planted, judged, planting = classes, None, 0
     while True:
@@ -232,6 +231,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .distinct(),
             "near-duplicates",
         )
+        # A class without any neighbour so far shares no prefix with a similar one: from here on,
+        # signatures and texts move only for the others.
+        near = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        planted = materialise(planted.join(near, "id", "left_semi"), "near-duplicates")
+        if planting == 0:
+            texts = materialise(texts.join(near, "id", "left_semi"), "near-duplicates")
+        low_bytes = planted.select("id", "signature").mapInArrow(_low_bytes, "id long, signature binary")
         likely = _with_both(candidates, low_bytes, "signature").mapInArrow(_agreeing, "a long, b long")
         if judged is not None:
             likely = likely.join(judged, ["a", "b"], "left_anti")
@@ -248,9 +254,6 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             component.join(joined, "component", "left").select("id", F.coalesce("joined", "component").alias("component")),
             "near-duplicates",
         )
-        # A class without any neighbour so far shares no prefix with a similar one.
-        near = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        planted = planted.join(near, "id", "left_semi")
         planting += 1
     of_class = classes.join(component, "id").select("set_name", "component")
     reached = F.coalesce("component", "id")
