@@ -10,9 +10,10 @@ sets is at least 0.75, and the groups are the connected components of the links.
    are candidates: in thin regions a short prefix is enough, in crowded ones the sort puts the
    longest common prefixes side by side, which is the adaptive depth.
 3. Candidates whose signatures agree enough are confirmed on the full sets.
-4. Links are merged into components. The forest is then planted again with the signature's
-   positions dealt anew, and only pairs of different components are compared, until a
-   planting joins nothing: a class in a crowded region meets new neighbours each time.
+4. Links are merged into components. New forests are then planted over the classes that had
+   neighbours, with the signature's positions dealt anew, and only pairs of different
+   components are compared, until a planting joins nothing: a class in a crowded region meets
+   new neighbours each time.
 
 The orders are range-partitioned with the class as last key, so a region of any size spreads
 over tasks; every class has a fixed number of neighbours, so candidates grow with the rows.
@@ -46,6 +47,9 @@ LEAST_PREFIX = 2
 LEAST_COMMON = 4
 #: How many following classes of an order each class is compared with.
 NEIGHBOURS = 4
+#: Forests that each planting after the first has. They stand over few classes and cost less
+#: than another round of moving texts.
+LATER_FORESTS = 4
 #: Share of equal signature values below which a pair isn't confirmed on its sets. At
 #: similarity 0.75, fewer than half of 96 values agree with a probability under 1e-7.
 LEAST_AGREEMENT = 0.5
@@ -117,22 +121,23 @@ def _values(column: pa.Array, kind=np.uint32) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
 
-def _orders(batches, planting: int):
-    """A row per class and sorted order, with the values that the order sorts by.
+def _orders(batches, forests: range):
+    """A row per class and sorted order of the forests, with the values that the order sorts by.
 
     The values are written high byte first, so that Spark's order of binaries is theirs.
     """
-    dealt = np.random.default_rng(planting).permutation(ORDERS * DEPTH)
+    dealt = np.concatenate([np.random.default_rng(forest).permutation(ORDERS * DEPTH) for forest in forests])
+    trees = np.arange(ORDERS * len(forests), dtype=np.int32)
     for batch in batches:
         if batch.num_rows:
             keys = _values(batch.column(1))[:, dealt].astype(">u4").reshape(-1, DEPTH)
-            again = np.repeat(np.arange(batch.num_rows), ORDERS)
+            again = pa.array(np.repeat(np.arange(batch.num_rows), len(trees)))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.tile(np.arange(ORDERS, dtype=np.int32), batch.num_rows)),
+                    pa.array(np.tile(trees, batch.num_rows)),
                     pa.array(_binary_rows(keys), pa.binary()),
-                    batch.column(0).take(pa.array(again)),
-                    batch.column(2).take(pa.array(again)),
+                    batch.column(0).take(again),
+                    batch.column(2).take(again),
                 ],
                 names=["tree", "key", "id", "component"],
             )
@@ -206,38 +211,42 @@ def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", f"{column}_a", f"{column}_b")
 
 
+def _candidates(classes: DataFrame, forests: range) -> DataFrame:
+    """Pairs of neighbours in ``forests`` over classes with an id, a signature and a component."""
+    return materialise(
+        classes.select("id", "signature", "component")
+        .mapInArrow(functools.partial(_orders, forests=forests), "tree int, key binary, id long, component long")
+        .repartitionByRange("tree", "key", "id")
+        .sortWithinPartitions("tree", "key", "id")
+        .mapInArrow(_neighbours, "a long, b long")
+        .distinct(),
+        "near-duplicates",
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: the id, ``n_shingles``, ``component_id`` (the smallest id
     reachable over links, itself included) and ``kept`` (whether it is that id)."""
+    description = "id long, n_shingles long, set_name binary, signature binary"
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    described = materialise(
-        texts.mapInArrow(_describe, "id long, n_shingles long, set_name binary, signature binary"), "near-duplicates"
-    )
+    described = materialise(texts.mapInArrow(_describe, description), "near-duplicates")
     classes = materialise(
         described.where("set_name is not null and id is not null").groupBy("set_name").agg(F.min("id").alias("id"), F.first("signature").alias("signature")),
         "near-duplicates",
     )
-    component = classes.select("id", F.col("id").alias("component")).distinct()
-    planted, judged, planting = classes, None, 0
+    candidates = _candidates(classes.withColumn("component", F.col("id")), range(1))
+    # A class without any neighbour shares no prefix with a similar one: from here on, texts move
+    # only for the others. Describing those again is cheaper than moving all signatures.
+    component = materialise(
+        candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("component", F.col("id")), "near-duplicates"
+    )
+    texts = materialise(texts.join(component, "id", "left_semi"), "near-duplicates")
+    signatures = materialise(
+        texts.mapInArrow(_describe, description).where("signature is not null").select("id", "signature"), "near-duplicates"
+    )
+    low_bytes = signatures.mapInArrow(_low_bytes, "id long, signature binary")
+    judged, planted = None, 1
     while True:
-        candidates = materialise(
-            planted.select("id", "signature")
-            .join(component, "id")
-            .select("id", "signature", "component")
-            .mapInArrow(functools.partial(_orders, planting=planting), "tree int, key binary, id long, component long")
-            .repartitionByRange("tree", "key", "id")
-            .sortWithinPartitions("tree", "key", "id")
-            .mapInArrow(_neighbours, "a long, b long")
-            .distinct(),
-            "near-duplicates",
-        )
-        # A class without any neighbour so far shares no prefix with a similar one: from here on,
-        # signatures and texts move only for the others.
-        near = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        planted = materialise(planted.join(near, "id", "left_semi"), "near-duplicates")
-        if planting == 0:
-            texts = materialise(texts.join(near, "id", "left_semi"), "near-duplicates")
-        low_bytes = planted.select("id", "signature").mapInArrow(_low_bytes, "id long, signature binary")
         likely = _with_both(candidates, low_bytes, "signature").mapInArrow(_agreeing, "a long, b long")
         if judged is not None:
             likely = likely.join(judged, ["a", "b"], "left_anti")
@@ -254,8 +263,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             component.join(joined, "component", "left").select("id", F.coalesce("joined", "component").alias("component")),
             "near-duplicates",
         )
-        planting += 1
-    of_class = classes.join(component, "id").select("set_name", "component")
+        candidates = _candidates(signatures.join(component, "id"), range(planted, planted + LATER_FORESTS))
+        planted += LATER_FORESTS
+    of_class = classes.join(component, "id", "left").select("set_name", F.coalesce("component", "id").alias("component"))
     reached = F.coalesce("component", "id")
     return described.join(of_class, "set_name", "left").select(
         F.col("id").alias(id_col), "n_shingles", reached.alias("component_id"), F.coalesce(reached == F.col("id"), F.lit(True)).alias("kept")
