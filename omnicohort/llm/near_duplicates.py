@@ -157,8 +157,13 @@ def _compared(component: np.ndarray):
         yield before, change[np.searchsorted(change, before, "right")]
 
 
-def _neighbours(batches):
-    """Pairs of different components among rows sorted by order and key."""
+def _neighbours(batches, chained: bool):
+    """Pairs of different components among rows sorted by order and key.
+
+    ``chained`` leaves out a pair if both have a partner right beside them, on the side of the
+    other: a chain joins a group of copies as well as all pairs do. A later planting compares
+    what the chain left apart.
+    """
     last = None
     for batch in batches:
         if not batch.num_rows:
@@ -169,9 +174,14 @@ def _neighbours(batches):
         last = [x[-NEIGHBOURS:] for x in rows]
         tree, keys, ids, component = rows
         pairs = []
+        beside = None
         for a, b in _compared(component):
             common = keys[a] == keys[b]
             near = common[:, :LEAST_PREFIX].all(1) & (common.sum(1) >= LEAST_COMMON) & (tree[a] == tree[b]) & (component[a] != component[b])
+            if beside is None:
+                beside = near
+            elif chained:
+                near &= ~(beside[a] & beside[b - 1])
             pairs.append(np.sort(np.stack((ids[a][near], ids[b][near])), axis=0))
         found = np.unique(np.concatenate(pairs, axis=1), axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
@@ -218,7 +228,7 @@ def _candidates(classes: DataFrame, forests: range) -> DataFrame:
         .mapInArrow(functools.partial(_orders, forests=forests), "tree int, key binary, id long, component long")
         .repartitionByRange("tree", "key", "id")
         .sortWithinPartitions("tree", "key", "id")
-        .mapInArrow(_neighbours, "a long, b long")
+        .mapInArrow(functools.partial(_neighbours, chained=forests.start == 0), "a long, b long")
         .distinct(),
         "near-duplicates",
     )
@@ -247,14 +257,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     low_bytes = signatures.mapInArrow(_low_bytes, "id long, signature binary")
     judged, planted = None, 1
     while True:
-        likely = _with_both(candidates, low_bytes, "signature").mapInArrow(_agreeing, "a long, b long")
         if judged is not None:
-            likely = likely.join(judged, ["a", "b"], "left_anti")
+            candidates = candidates.join(judged, ["a", "b"], "left_anti")
+        likely = _with_both(candidates, low_bytes, "signature").mapInArrow(_agreeing, "a long, b long")
         fresh = materialise(
             _with_both(likely, texts, "text").mapInArrow(_confirmed, "a long, b long, linked boolean"), "near-duplicates"
         )
         links = fresh.where("linked")
-        if links.isEmpty():
+        if judged is not None and links.isEmpty():
             break
         judged = fresh.select("a", "b") if judged is None else judged.union(fresh.select("a", "b"))
         ends = links.join(component.toDF("a", "src"), "a").join(component.toDF("b", "dst"), "b").select("src", "dst")
