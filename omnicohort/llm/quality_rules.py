@@ -2,10 +2,9 @@
 
 The language model is a modified Kneser-Ney model of UTF-8 byte 5-grams per language. Spark
 counts the 5-grams of every text and derives discounts, continuation counts and back-off
-weights from the counts. The model that tasks score with is a few sorted arrays of packed
-n-grams with their log probabilities. It holds an n-gram when it makes up at least one part in
-``MODEL_SIZE`` of all text, so an array has at most ``MODEL_SIZE`` entries whatever the size
-of the corpus; rarer n-grams are scored through their back-off.
+weights from the counts. The texts are scored with every 5-gram found in them: the table of
+their probabilities is broadcast in parts of at most about ``PART_GRAMS`` n-grams, so a richer
+corpus takes more passes over the texts, never more memory.
 
 A document's perplexity is judged against the other documents of its language: each language
 has a band around the median of its log perplexities, and documents outside it are rejected.
@@ -35,7 +34,8 @@ MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
 SYMBOLS = ft.byte_class("#*$%&|<>")
 ORDER = 5
-MODEL_SIZE = 1 << 22
+#: How many n-grams are broadcast at a time.
+PART_GRAMS = 1 << 22
 #: How far the log perplexity per byte may lie below and above its language's median.
 BAND = (0.5, 0.75)
 
@@ -129,19 +129,19 @@ def kneser_ney(grams: DataFrame) -> DataFrame:
     """Interpolated probabilities from counted 5-grams (``lang``, ``gram``, ``n``).
 
     Returns ``lang``, ``size``, ``gram`` and ``p`` for each n-gram of 1 to 5 bytes, with
-    ``share``, the part of its language's text that it makes up, and ``backoff``, the weight of
-    shorter contexts after the n-gram's own context (its bytes but the last).
+    ``backoff``, the weight of shorter contexts after the n-gram's own context (its bytes but
+    the last).
     """
-    orders = {ORDER: grams.withColumn("uses", F.col("n"))}
+    orders = {ORDER: grams}
     for size in range(ORDER - 1, 0, -1):
         # A shorter n-gram counts the different bytes that come before it.
         suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1))
-        orders[size] = orders[size + 1].groupBy("lang", suffix.alias("gram")).agg(F.count("*").alias("n"), F.sum("uses").alias("uses"))
+        orders[size] = orders[size + 1].groupBy("lang", suffix.alias("gram")).agg(F.count("*").alias("n"))
     below, result = None, None
     for size in range(1, ORDER + 1):
         now = _null_safe(orders[size], _discounts(orders[size]), ["lang"])
         cut = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-        now = now.select("lang", "gram", "n", "uses", cut.alias("cut"), F.shiftright("gram", 8).alias("context"))
+        now = now.select("lang", "gram", "n", cut.alias("cut"), F.shiftright("gram", 8).alias("context"))
         around = now.groupBy("lang", "context").agg(F.sum("n").alias("total"), F.sum("cut").alias("free"))
         now = _null_safe(now, around, ["lang", "context"]).withColumn("backoff", F.col("free") / F.col("total"))
         if below is None:
@@ -151,7 +151,7 @@ def kneser_ney(grams: DataFrame) -> DataFrame:
             suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * (size - 1)) - 1))
             now = _null_safe(now.withColumn("suffix", suffix), shorter, ["lang", "suffix"])
         p = (F.col("n") - F.col("cut")) / F.col("total") + F.col("backoff") * F.col("lower")
-        below = materialise(now.select("lang", F.lit(size).alias("size"), "gram", "uses", p.alias("p"), "backoff"), "perplexity")
+        below = materialise(now.select("lang", F.lit(size).alias("size"), "gram", p.alias("p"), "backoff"), "perplexity")
         result = below if result is None else result.unionByName(below)
     return result
 
@@ -163,73 +163,62 @@ def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     return left.join(named, condition).drop(*(f"{k}_right" for k in keys))
 
 
-class PerplexityModel:
-    """Sorted arrays of n-grams and contexts per language; scores whole batches of text."""
-
-    def __init__(self, languages: dict):
-        self.languages = languages
-
-    @classmethod
-    def trained(cls, docs: DataFrame) -> PerplexityModel:
-        """Counts all of ``docs`` (id, text, lang) and gathers the model's bounded arrays."""
-        counted = docs.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-        counted = materialise(counted, "perplexity")
-        total = counted.agg(F.sum("n")).first()[0] or 0
-        common = kneser_ney(counted).where(F.col("uses") * MODEL_SIZE >= total)
-        table = common.select("lang", "size", "gram", F.log("p").cast("float").alias("p"), F.log("backoff").cast("float").alias("backoff")).toArrow()
-        table = table.sort_by([("size", "ascending"), ("gram", "ascending")])
-        languages = {}
-        for language in pc.unique(table["lang"]).to_pylist():
-            own = table.filter(pc.is_null(table["lang"]) if language is None else pc.equal(table["lang"], language))
-            arrays = []
-            for size in range(1, ORDER + 1):
-                gram, p, backoff = (own.filter(pc.equal(own["size"], size))[c].to_numpy() for c in ("gram", "p", "backoff"))
-                context, first = np.unique(gram >> 8, return_index=True)
-                arrays.append((gram, p, context, backoff[first]))
-            languages[language] = arrays
-        return cls(languages)
-
-    def log_probabilities(self, language: str | None, grams: np.ndarray) -> np.ndarray:
-        """Log probability of the last byte of each 5-gram after the others."""
-        out = np.zeros(len(grams), np.float32)
-        left = np.arange(len(grams))
-        arrays = self.languages.get(language, [])
-        for size in range(len(arrays), 0, -1):
-            gram, p, context, backoff = arrays[size - 1]
-            wanted = grams[left] & ((1 << 8 * size) - 1)
-            at, found = _find(gram, wanted)
-            out[left[found]] += p[at[found]]
-            left, wanted = left[~found], wanted[~found]
-            at, found = _find(context, wanted >> 8)
-            out[left[found]] += backoff[at[found]]
-            if not len(left):
-                return out
-        out[left] += np.float32(-np.log(256))
-        return out
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+def gram_counts(docs: DataFrame) -> DataFrame:
+    """How often each 5-gram occurs in the texts of each language of ``docs`` (id, text, lang)."""
+    counted = docs.select("id", "text", "lang").mapInArrow(_count_grams, "lang string, gram long, n long")
+    return materialise(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "perplexity")
+
+
+def _lookup(table: pa.Table) -> dict[str | None, tuple[np.ndarray, np.ndarray]]:
+    """Each language's sorted 5-grams and their log probabilities."""
+    table = table.sort_by("gram")
+    found = {}
+    for language in pc.unique(table["lang"]).to_pylist():
+        own = table.filter(pc.is_null(table["lang"]) if language is None else pc.equal(table["lang"], language))
+        found[language] = own["gram"].to_numpy(), own["p"].to_numpy()
+    return found
 
 
 def _score(batches, shared):
-    model = shared.value
+    """What the 5-grams of one part of the table add to each text's log perplexity."""
     for language, batch in _by_language(batches):
-        data, offsets = ft.flatten(batch.column(1))
-        grams, text = _packed(data, offsets)
+        grams, text = _packed(*ft.flatten(batch.column(1)))
         # Common 5-grams fill most of a text: each different one is looked up once.
         different, back = np.unique(grams, return_inverse=True)
+        known, p = shared.value.get(language, (different[:0], np.zeros(0)))
+        cost = np.zeros(len(different))
+        if len(known):
+            at = np.minimum(np.searchsorted(known, different), len(known) - 1)
+            cost = np.where(known[at] == different, -p[at], 0)
         size = np.bincount(text, minlength=batch.num_rows)
-        total = np.bincount(text, model.log_probabilities(language, different)[back], minlength=batch.num_rows)
-        with np.errstate(invalid="ignore"):
-            mean = -total / size
+        mean = np.bincount(text, cost[back], minlength=batch.num_rows) / np.maximum(size, 1)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(mean, mask=size == 0)], names=["key", "mean"])
+
+
+def _perplexities(texts: DataFrame) -> DataFrame:
+    """``log_perplexity`` of each different ``key`` of ``texts`` (key, text, lang)."""
+    spark = texts.sparkSession
+    table = kneser_ney(gram_counts(texts.withColumnRenamed("key", "id"))).where(F.col("size") == ORDER)
+    parts = max(1, -(-table.count() // PART_GRAMS))
+    found = None
+    for part in range(parts):
+        own = table.where(F.pmod(F.xxhash64("lang", "gram"), F.lit(parts)) == part)
+        shared = spark.sparkContext.broadcast(_lookup(own.select("lang", "gram", F.log("p").alias("p")).toArrow()))
+        here = texts.mapInArrow(functools.partial(_score, shared=shared), "key binary, mean double")
+        here = materialise(here.withColumn("part", F.lit(part)), "perplexity")
+        shared.destroy()
+        found = here if found is None else found.union(here)
+    # Equal texts have equal scores, so one of each part is enough.
+    of_part = [F.first(F.when(F.col("part") == k, F.col("mean")), ignorenulls=True) for k in range(parts)]
+    return found.groupBy("key").agg(functools.reduce(lambda a, b: a + b, of_part).alias("log_perplexity"))
+
+
+def _count(batches):
+    for batch in ft.chunks(batches):
         counts = rule_counts(batch.column(1))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(2), *(pa.array(counts[c], pa.int64()) for c in COUNTS), pa.array(mean, mask=size == 0)],
-            names=["id", "lang", *COUNTS, "log_perplexity"],
+            [batch.column(0), batch.column(2), batch.column(3), *(pa.array(counts[c], pa.int64()) for c in COUNTS)],
+            names=["id", "lang", "key", *COUNTS],
         )
 
 
@@ -237,12 +226,13 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """One row per row of ``docs``: its id, the counts of the rules, ``base_failed`` (too short or
     repetitive), ``log_perplexity`` (natural log, per byte) and ``kept``."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
+    # The language's length keeps a null one apart from an empty one.
+    named = F.concat_ws("|", F.coalesce(F.length("lang"), F.lit(-1)).cast("string"), "lang", "text")
+    texts = texts.withColumn("key", F.unhex(F.sha2(named, 256)))
     kind = texts.schema["id"].dataType.simpleString()
-    shared = docs.sparkSession.sparkContext.broadcast(PerplexityModel.trained(texts))
     columns = ", ".join(f"{c} long" for c in COUNTS)
-    scored = materialise(
-        texts.mapInArrow(functools.partial(_score, shared=shared), f"id {kind}, lang string, {columns}, log_perplexity double"), "perplexity"
-    )
+    counted = texts.mapInArrow(_count, f"id {kind}, lang string, key binary, {columns}")
+    scored = materialise(counted.join(_perplexities(texts.select("key", "text", "lang")), "key", "left").drop("key"), "perplexity")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     judged = scored.withColumn("base_failed", failed)
     middle = F.percentile_approx("log_perplexity", 0.5, 10_000)
