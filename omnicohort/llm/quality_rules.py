@@ -6,10 +6,11 @@ weights from the counts. The texts are scored with every 5-gram found in them: t
 their probabilities is broadcast in parts of at most about ``PART_GRAMS`` n-grams, so a richer
 corpus takes more passes over the texts, never more memory.
 
-A document's perplexity is judged against the other documents of its language: each language
-has a band around the median of its log perplexities, and documents outside it are rejected.
-Very low values are boilerplate and repetition, very high ones garbled text or a wrong language
-label. The band is wide enough for documents that quote another language.
+A document is judged by the median log perplexity of its passages, so that a quotation in another
+language doesn't count against it. Each language has a band around the median document, as wide
+on either side as the scores of its documents spread there, and documents outside it are
+rejected. Very low values are boilerplate and repetition, very high ones garbled text or a wrong
+language label.
 
 Null and empty texts have no words and fail the length rule. A null language is a language of
 its own. Texts under 5 bytes have no perplexity. Repeated rows are judged one by one, and
@@ -36,8 +37,13 @@ SYMBOLS = ft.byte_class("#*$%&|<>")
 ORDER = 5
 #: How many n-grams are broadcast at a time.
 PART_GRAMS = 1 << 22
-#: How far the log perplexity per byte may lie below and above its language's median.
-BAND = (0.5, 0.75)
+PASSAGE_BYTES = 256
+#: How many times the spread of its language's scores a document may lie below and above their
+#: median. The spread on a side is the distance to the quantile one standard deviation away.
+BAND = (5, 4)
+QUANTILES = (0.1587, 0.5, 0.8413)
+#: The least spread, for languages with few or very similar documents.
+LEAST_SPREAD = 0.02
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -180,7 +186,8 @@ def _lookup(table: pa.Table) -> dict[str | None, tuple[np.ndarray, np.ndarray]]:
 
 
 def _score(batches, shared):
-    """What the 5-grams of one part of the table add to each text's log perplexity."""
+    """What the 5-grams of one part of the table add to the log perplexity of each text and of
+    each of its passages, which are equally long."""
     for language, batch in _by_language(batches):
         grams, text = _packed(*ft.flatten(batch.column(1)))
         # Common 5-grams fill most of a text: each different one is looked up once.
@@ -192,11 +199,20 @@ def _score(batches, shared):
             cost = np.where(known[at] == different, -p[at], 0)
         size = np.bincount(text, minlength=batch.num_rows)
         mean = np.bincount(text, cost[back], minlength=batch.num_rows) / np.maximum(size, 1)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(mean, mask=size == 0)], names=["key", "mean"])
+        passages = -(-size // PASSAGE_BYTES)
+        first = np.concatenate(([0], np.cumsum(passages)))
+        within = np.arange(len(text)) - (np.cumsum(size) - size)[text]
+        passage = first[text] + within * passages[text] // np.maximum(size[text], 1)
+        parts = np.bincount(passage, cost[back], minlength=first[-1]) / np.bincount(passage, minlength=first[-1])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(mean, mask=size == 0), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(parts))],
+            names=["key", "mean", "passages"],
+        )
 
 
 def _perplexities(texts: DataFrame) -> DataFrame:
-    """``log_perplexity`` of each different ``key`` of ``texts`` (key, text, lang)."""
+    """``log_perplexity`` of each different ``key`` of ``texts`` (key, text, lang), and ``typical``,
+    the median of its passages."""
     spark = texts.sparkSession
     table = kneser_ney(gram_counts(texts.withColumnRenamed("key", "id"))).where(F.col("size") == ORDER)
     parts = max(1, -(-table.count() // PART_GRAMS))
@@ -204,13 +220,17 @@ def _perplexities(texts: DataFrame) -> DataFrame:
     for part in range(parts):
         own = table.where(F.pmod(F.xxhash64("lang", "gram"), F.lit(parts)) == part)
         shared = spark.sparkContext.broadcast(_lookup(own.select("lang", "gram", F.log("p").alias("p")).toArrow()))
-        here = texts.mapInArrow(functools.partial(_score, shared=shared), "key binary, mean double")
+        here = texts.mapInArrow(functools.partial(_score, shared=shared), "key binary, mean double, passages array<double>")
         here = materialise(here.withColumn("part", F.lit(part)), "perplexity")
         shared.destroy()
         found = here if found is None else found.union(here)
     # Equal texts have equal scores, so one of each part is enough.
-    of_part = [F.first(F.when(F.col("part") == k, F.col("mean")), ignorenulls=True) for k in range(parts)]
-    return found.groupBy("key").agg(functools.reduce(lambda a, b: a + b, of_part).alias("log_perplexity"))
+    of_part = lambda c: [F.first(F.when(F.col("part") == k, F.col(c)), ignorenulls=True) for k in range(parts)]
+    mean = functools.reduce(lambda a, b: a + b, of_part("mean"))
+    passages = functools.reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x + y), of_part("passages"))
+    scores = found.groupBy("key").agg(mean.alias("log_perplexity"), F.sort_array(passages).alias("passages"))
+    at = lambda shift: F.get("passages", F.floor((F.size("passages") - shift) / 2).cast("int"))
+    return scores.select("key", "log_perplexity", ((at(0) + at(1)) / 2).alias("typical"))
 
 
 def _count(batches):
@@ -235,10 +255,12 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     scored = materialise(counted.join(_perplexities(texts.select("key", "text", "lang")), "key", "left").drop("key"), "perplexity")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     judged = scored.withColumn("base_failed", failed)
-    middle = F.percentile_approx("log_perplexity", 0.5, 10_000)
-    bands = judged.where("not base_failed").groupBy(F.col("lang").alias("band_lang")).agg(middle.alias("middle"))
+    spread = F.percentile_approx("typical", list(QUANTILES), 10_000)
+    bands = judged.where("not base_failed").groupBy(F.col("lang").alias("band_lang")).agg(spread.alias("q"))
     judged = judged.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
-    inside = F.col("log_perplexity").between(F.col("middle") - BAND[0], F.col("middle") + BAND[1])
+    low, middle, high = (F.col("q")[k] for k in range(3))
+    below, above = (F.greatest(x, F.lit(LEAST_SPREAD)) for x in (middle - low, high - middle))
+    inside = F.col("typical").between(middle - BAND[0] * below, middle + BAND[1] * above)
     kept = ~F.col("base_failed") & F.coalesce(inside, F.lit(True))
     return judged.select(F.col("id").alias(id_col), *COUNTS, "base_failed", kept.alias("kept"), "log_perplexity")
 
