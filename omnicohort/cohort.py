@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnicohort.operators import annotations, matrices, subjects
+from omnicohort.operators import annotations, matrices, subjects, visit_log
 from omnicohort.sources import lines as src
 
 
@@ -88,6 +88,15 @@ class Cohort:
     def annotation(self) -> DataFrame:
         return annotations.annotation_table(self.annotation_lines)
 
+    # -- visit log -----------------------------------------------------------------------
+    @cached_property
+    def visit_log_lines(self) -> DataFrame:
+        return visit_log.classify_visit_lines(self.unique_lines(src.VISIT_LOG))
+
+    @cached_property
+    def visit_dates(self) -> DataFrame:
+        return visit_log.visit_date_table(self.visit_log_lines)
+
     # -- rejects -------------------------------------------------------------------------
     @cached_property
     def rejects(self) -> DataFrame:

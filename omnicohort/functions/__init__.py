@@ -6,6 +6,7 @@ from omnicohort.functions.text import (
     NUMBER_PATTERN,
     PIPE,
     TAB,
+    day_value,
     drop_count_suffix,
     finite_or_null,
     is_finite,
@@ -24,6 +25,7 @@ __all__ = [
     "NUMBER_PATTERN",
     "PIPE",
     "TAB",
+    "day_value",
     "drop_count_suffix",
     "finite_or_null",
     "is_finite",

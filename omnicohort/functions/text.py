@@ -20,6 +20,9 @@ NUMBER_PATTERN = (
     r"|[+-]?inf(?:inity)?|nan) *\z"
 )
 
+# A calendar day as YYYY-MM-DD in ASCII digits, from year 0001 on.
+DAY_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
 # One trailing "(digits)" group on a metabolite name, such as the "(2)" of "alanine(2)".
 COUNT_SUFFIX_PATTERN = r"\([0-9]+\)\z"
 
@@ -60,6 +63,11 @@ def number_value(c: Column | str) -> Column:
     return F.when(no_nan == 0, F.lit(0.0)).otherwise(no_nan)
 
 
+def day_value(c: Column | str) -> Column:
+    """The date that a ``YYYY-MM-DD`` text names; NULL for any other text and for impossible days."""
+    return F.when(_col(c).rlike(DAY_PATTERN), _col(c).try_cast("date"))
+
+
 def is_finite(c: Column | str) -> Column:
     """True for a non-NULL value that is neither infinite nor NaN."""
     x = _col(c)

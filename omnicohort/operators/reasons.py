@@ -5,3 +5,4 @@ DUPLICATE_KEY = "duplicate_key"
 BAD_NUMBER = "bad_number"
 NO_HEADER = "no_header"
 SAMPLE_ID = "sample_id"
+BAD_DATE = "bad_date"

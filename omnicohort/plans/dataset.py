@@ -145,7 +145,10 @@ def load_cohort_to(
             done[LOADED_LINES] = ds.write_extra(run_id, LOADED_LINES, _loaded_lines(cohort))
     finally:
         release_frames(cohort)
-    ds.publish(done, run_id)
+    # Visit dates come from logs that this load doesn't read.
+    current = (ds.current() or {"tables": {}})["tables"]
+    kept = {name: current[name] for name in schemas.VISIT_LOG_TABLES if name in current}
+    ds.publish(kept | done, run_id)
     return ds.counts()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -78,6 +79,15 @@ REJECTS = StructType(
     ]
 )
 
+# One dated visit per subject and visit ID, cleaned from the clinics' visit logs.
+VISIT_DATE = StructType(
+    [
+        StructField("subject_id", StringType()),
+        StructField("visit_id", StringType()),
+        StructField("visit_date", DateType()),
+    ]
+)
+
 TABLE_COUNT = StructType(
     [
         StructField("table_name", StringType()),
@@ -94,3 +104,6 @@ DATASET_TABLES = {
     "annotation": ANNOTATION,
     "rejects": REJECTS,
 }
+
+# Tables that a visit log load adds to a dataset.
+VISIT_LOG_TABLES = {"visit_dates": VISIT_DATE, "visit_log_rejects": REJECTS}

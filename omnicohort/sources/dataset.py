@@ -171,3 +171,7 @@ class Dataset:
     @property
     def rejects(self) -> DataFrame:
         return self.table("rejects")
+
+    @property
+    def visit_dates(self) -> DataFrame:
+        return self.extra("visit_dates", schemas.VISIT_DATE)

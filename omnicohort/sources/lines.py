@@ -39,6 +39,7 @@ TRANSCRIPTOME = Source("transcriptome", "transcriptome_lines", "\t")
 PROTEOME = Source("proteome", "proteome_lines", "\t")
 METABOLOME = Source("metabolome", "metabolome_lines", "\t")
 ANNOTATION = Source("annotation", "annotation_lines", ",")
+VISIT_LOG = Source("visit_log", "visit_log_lines", ",")
 
 # The three sample-by-entity matrices; the source name is also the ``layer`` value.
 MATRICES = (TRANSCRIPTOME, PROTEOME, METABOLOME)

@@ -14,6 +14,7 @@ LANDING_TABLES = (
     "proteome_lines",
     "metabolome_lines",
     "annotation_lines",
+    "visit_log_lines",
 )
 
 

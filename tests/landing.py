@@ -13,6 +13,7 @@ TABLE_OF = {
     "proteome": "proteome_lines",
     "metabolome": "metabolome_lines",
     "annotation": "annotation_lines",
+    "visit_log": "visit_log_lines",
 }
 
 

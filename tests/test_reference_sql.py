@@ -8,7 +8,16 @@ from __future__ import annotations
 
 import pytest
 
-from omnicohort.plans import coverage, integrity, loading, metabolites, profiles, questions
+from omnicohort.plans import (
+    coverage,
+    enrichment,
+    integrity,
+    loading,
+    longitudinal,
+    metabolites,
+    profiles,
+    questions,
+)
 from tests.helpers import assert_same_rows, duck
 
 PAIRS = [
@@ -62,6 +71,10 @@ PAIRS = [
     (integrity.distinct_abundance, integrity.DISTINCT_ABUNDANCE_SQL, False),
     (integrity.sample_delivery_history, integrity.SAMPLE_DELIVERY_HISTORY_SQL, False),
     (integrity.matrix_schema_drift, integrity.MATRIX_SCHEMA_DRIFT_SQL, False),
+    (longitudinal.load_visit_dates, longitudinal.LOAD_VISIT_DATES_SQL, False),
+    (longitudinal.subject_longitudinal_change, longitudinal.SUBJECT_LONGITUDINAL_CHANGE_SQL, False),
+    (longitudinal.entity_time_trend, longitudinal.ENTITY_TIME_TREND_SQL, False),
+    (enrichment.pathway_enrichment_ir_is, enrichment.PATHWAY_ENRICHMENT_SQL, False),
 ]
 
 
