@@ -6,6 +6,7 @@ from omnicohort.functions.text import (
     NUMBER_PATTERN,
     PIPE,
     TAB,
+    ascii_upper,
     day_value,
     drop_count_suffix,
     finite_or_null,
@@ -25,6 +26,7 @@ __all__ = [
     "NUMBER_PATTERN",
     "PIPE",
     "TAB",
+    "ascii_upper",
     "day_value",
     "drop_count_suffix",
     "finite_or_null",

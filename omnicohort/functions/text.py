@@ -6,6 +6,8 @@ whole-stage code generation and never sends a row to a Python worker.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -89,6 +91,11 @@ def drop_count_suffix(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), COUNT_SUFFIX_PATTERN, "")
 
 
+def ascii_upper(c: Column | str) -> Column:
+    """The text with ``a`` to ``z`` in upper case; letters beyond ASCII stay as they are."""
+    return F.translate(_col(c), string.ascii_lowercase, string.ascii_uppercase)
+
+
 def leading_zero_stem(c: Column | str) -> Column:
     """The text with its leading ASCII ``0`` characters removed."""
     return F.regexp_replace(_col(c), r"\A0+", "")

@@ -38,8 +38,8 @@ def load_visit_dates_to(spark: SparkSession, source_dir: str, dataset_dir: str)
     ds = Dataset(spark, dataset_dir)
     run_id = ds.start_run("visit_log")
     written = {
-        "visit_dates": ds.write_extra(run_id, "visit_dates", cohort.visit_dates),
-        "visit_log_rejects": ds.write_extra(run_id, "visit_log_rejects", visit_log_rejects(cohort.visit_log_lines)),
+        "visit_dates": ds.write_table(run_id, "visit_dates", cohort.visit_dates),
+        "visit_log_rejects": ds.write_table(run_id, "visit_log_rejects", visit_log_rejects(cohort.visit_log_lines)),
     }
     ds.publish((ds.current() or {"tables": {}})["tables"] | written, run_id)
     return ds.visit_dates

@@ -61,6 +61,9 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 class Files:
     """Small-file operations through the Hadoop FileSystem of a path (HDFS, S3, local)."""
 
+    #: Folders that this process named itself, the only ones that it may remove.
+    _own: set[str] = set()
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._jvm = spark.sparkContext._jvm
@@ -80,6 +83,26 @@ class Files:
             return []
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
+    def new_folder(self, parent: str) -> str:
+        """The path of a new, unused folder under ``parent``, which this process may remove later."""
+        path = f"{parent}/{uuid.uuid4().hex}"
+        self._own.add(path)
+        return path
+
+    def remove_own(self, path: str) -> bool:
+        """Remove a folder that this process made; any other is left, giving False."""
+        if path not in self._own:
+            return False
+        fs, p = self._fs(path)
+        fs.delete(p, True)
+        self._own.discard(path)
+        return True
+
+    def size(self, path: str) -> int:
+        """The bytes of all files under a folder."""
+        fs, p = self._fs(path)
+        return int(fs.getContentSummary(p).getLength())
+
     def write_json_once(self, path: str, payload: dict) -> bool:
         """Create ``path`` holding ``payload``; False when it already exists.
 

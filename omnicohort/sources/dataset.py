@@ -10,24 +10,29 @@ Layout under the dataset folder::
 A manifest names, per table, the folders that make it up and their row counts. Readers
 only ever read folders named by the current manifest, so a load that stops part-way leaves
 nothing readable, a reload replaces every table at once by publishing a new manifest, and an
-append adds a folder to a table. Nothing is ever deleted: earlier versions simply stop being
-current, and their removal is left to the operator's retention policy.
+append adds a folder to a table. Earlier versions simply stop being current, and their removal
+is left to the operator's retention policy. Only jobs that rewrite a table to be rid of its old
+files remove them, and then only what the same process wrote: see ``remove_replaced``.
 """
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omnicohort import schemas
 from omnicohort.session import Files
 
+log = logging.getLogger(__name__)
+
 MANIFESTS = "_manifests"
 RUNS = "runs"
+STORED_TABLES = schemas.DATASET_TABLES | schemas.VISIT_LOG_TABLES
 
 
 class DatasetNotEmpty(RuntimeError):
@@ -54,10 +59,16 @@ class Dataset:
         m = self.current()
         return bool(m) and any(t["n_rows"] for t in m["tables"].values())
 
-    def publish(self, tables: dict[str, dict], run_id: str) -> dict:
-        """Make ``tables`` current in one step: write the next manifest number."""
+    def publish(self, tables: dict[str, dict], run_id: str, replaces: dict | None = None) -> dict:
+        """Make ``tables`` current in one step: write the next manifest number.
+
+        A job that rewrites tables names the manifest it started from as ``replaces``; if
+        another one was published since, nothing is, and the job has to be repeated.
+        """
         names = self._manifest_names()
         seq = int(names[-1].split(".")[0]) + 1 if names else 1
+        if replaces is not None and seq != replaces["seq"] + 1:
+            raise RuntimeError(f"{self.root} changed while its tables were rewritten; repeat the job")
         manifest = {"seq": seq, "run_id": run_id, "tables": tables}
         if not self.files.write_json_once(f"{self.root}/{MANIFESTS}/{seq:010d}.json", manifest):
             raise RuntimeError(f"manifest {seq} of {self.root} was published concurrently")
@@ -90,14 +101,15 @@ class Dataset:
         }
 
     def attempt_path(self, run_id: str, table: str) -> str:
-        return f"{self.root}/{RUNS}/{run_id}/{table}/{uuid.uuid4().hex}"
+        return self.files.new_folder(f"{self.root}/{RUNS}/{run_id}/{table}")
 
-    def write_table(self, run_id: str, table: str, df: DataFrame) -> dict:
-        """Write one table's files into a fresh attempt folder, count them back, mark done."""
+    def write_table(self, run_id: str, table: str, df: DataFrame, **options) -> dict:
+        """Write one table's files into a fresh attempt folder, count them back, mark done.
+
+        ``options`` go to the Parquet writer.
+        """
         path = self.attempt_path(run_id, table)
-        writer = df.select(*[f.name for f in schemas.DATASET_TABLES[table].fields]).write.mode(
-            "errorifexists"
-        )
+        writer = df.select(*[f.name for f in STORED_TABLES[table].fields]).write.mode("errorifexists").options(**options)
         if table == "abundance":
             writer = writer.partitionBy("layer")
         writer.parquet(path)
@@ -112,9 +124,39 @@ class Dataset:
         df.write.mode("errorifexists").parquet(path)
         return {"paths": [path], "n_rows": self.spark.read.parquet(path).count()}
 
+    # -- replaced files ------------------------------------------------------------------
+    def rows_by_folder(self, table: str, condition: Column) -> dict[str, int]:
+        """How many rows meet a condition in each of a table's current folders that has any."""
+        paths = ((self.current() or {"tables": {}})["tables"].get(table) or {"paths": []})["paths"]
+        folder = F.regexp_extract(F.input_file_name(), rf"/{RUNS}/[^/]+/{table}/([0-9a-f]+)/", 1)
+        found = self.read_paths(table, paths).filter(condition).groupBy(folder.alias("folder")).count()
+        names = {p.rpartition("/")[2]: p for p in paths}
+        return {names[r["folder"]]: r["count"] for r in found.collect()}
+
+    def remove_replaced(self) -> list[str]:
+        """Remove table folders that the current manifest doesn't name: replaced versions and
+        files of stopped writes.
+
+        Only folders that this process wrote are removed. The others are returned and named in a
+        warning, for whoever runs the storage to delete.
+        """
+        current = {p for t in (self.current() or {"tables": {}})["tables"].values() for p in t["paths"]}
+        left = []
+        for run in self.files.list_names(f"{self.root}/{RUNS}"):
+            for table in self.files.list_names(f"{self.root}/{RUNS}/{run}"):
+                if table.startswith("_"):
+                    continue
+                for name in self.files.list_names(f"{self.root}/{RUNS}/{run}/{table}"):
+                    path = f"{self.root}/{RUNS}/{run}/{table}/{name}"
+                    if path not in current and not self.files.remove_own(path):
+                        left.append(path)
+        if left:
+            log.warning("replaced folders of earlier runs remain and should be deleted: %s", ", ".join(left))
+        return left
+
     # -- reading -------------------------------------------------------------------------
     def read_paths(self, table: str, paths: list[str]) -> DataFrame:
-        schema = schemas.DATASET_TABLES[table]
+        schema = STORED_TABLES[table]
         if not paths:
             return self.spark.createDataFrame([], schema)
         cols = [F.col(f.name) for f in schema.fields]
@@ -174,4 +216,4 @@ class Dataset:
 
     @property
     def visit_dates(self) -> DataFrame:
-        return self.extra("visit_dates", schemas.VISIT_DATE)
+        return self.table("visit_dates")

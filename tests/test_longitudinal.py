@@ -57,7 +57,7 @@ def test_latest_line_dates_a_visit(spark, scratch_dir):
         folder = write_landing(f"{scratch_dir}/{name}", visit_files(log))
         ds = Dataset(spark, f"{scratch_dir}/{name}-dataset")
         assert visits(longitudinal.load_visit_dates_to(spark, folder, ds.root)) == expected
-        reasons = sorted((r.reason, r.source) for r in ds.extra("visit_log_rejects", spark.createDataFrame([], "source string, file string, line_no long, reason string, line string").schema).collect())
+        reasons = sorted((r.reason, r.source) for r in ds.table("visit_log_rejects").collect())
         assert reasons == [("bad_date", "visit_log")] * 5 + [("field_count", "visit_log")]
 
 
