@@ -11,9 +11,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def materialise(df: DataFrame, purpose: str) -> DataFrame:
+def materialise(df: DataFrame, purpose: str, *folders: str) -> DataFrame:
     """Writes a result to the shared folder and reads it back, so that a lost executor or a
-    second use costs a read and not the work before it."""
+    second use costs a read and not the work before it.
+
+    With ``folders``, rows lie in a folder for each value of these columns, so that a filter on
+    them reads nothing else."""
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
