@@ -55,7 +55,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder, named for its purpose."""
-    return f"{shared_dir(spark)}/omnicohort/{purpose}/{uuid.uuid4().hex}"
+    return Files(spark).new_folder(f"{shared_dir(spark)}/omnicohort/{purpose}")
 
 
 class Files:
