@@ -6,7 +6,7 @@ it, without its last and without its first word, have reached the threshold; it
 the middle of a round, while words are still being counted. It is complete once every shard has
 been scanned for it, one full cycle later. The search ends when no scan has anything new to count.
 
-A task knows the phrases at the threshold from a bitmap of fixed size. The bitmap only grows, so a
+A task knows the phrases at the threshold from a bitmap of bounded size. Bits are only added, so a
 scan counts what its bitmap admits and the one of the shard's last scan didn't: each phrase is
 counted in each shard exactly once. A phrase let in by chance costs a row and changes no result.
 Counts are added up by 64-bit keys, in each task first; complete phrases under the threshold are
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from omnicohort.llm import flat_text as ft
-from omnicohort.llm.tables import materialise, read_table
+from omnicohort.llm.tables import discard, materialise, read_table
 
 MOST_WORDS = 4
 LEAST_COUNT = 30
@@ -39,8 +39,9 @@ TOP = 2000
 MOSTLY_INSIDE = 80
 SCORE_SCALE = 2_000_000
 SHARDS = 3
-#: Bits of the bitmap of frequent phrases: 16 MB, whatever the corpus.
-BITMAP_BITS = 1 << 27
+#: Bits of the bitmap for each frequent phrase, and in all: 16 MB at most, whatever the corpus.
+BITS_PER_PHRASE = 32
+MOST_BITS = 1 << 27
 BLOCK_BITS = 1 << 15
 #: Phrases that a task gathers before it adds up equal ones.
 GATHERED = 4_000_000
@@ -53,16 +54,26 @@ class Bitmap:
     """Phrases that have reached the threshold, by their keys."""
 
     def __init__(self, bits: np.ndarray | None = None):
-        self.bits = np.zeros(BITMAP_BITS // 8, np.uint8) if bits is None else bits
+        self.bits = np.zeros(BLOCK_BITS // 8, np.uint8) if bits is None else bits
+
+    def grown(self, size: int) -> np.ndarray:
+        """The bits over ``size`` bytes. Repeating them keeps the answer for every key."""
+        return np.tile(self.bits, size // len(self.bits))
 
     def with_keys(self, keys: DataFrame) -> Bitmap:
         """This bitmap and the given keys; Spark sets the bits, block by block."""
-        place = F.col("key").bitwiseAND(8 * len(self.bits) - 1)
+        wanted = min(BITS_PER_PHRASE * keys.count(), MOST_BITS)
+        bits = self.grown(max(len(self.bits), (1 << (wanted - 1).bit_length()) // 8))
+        place = F.col("key").bitwiseAND(8 * len(bits) - 1)
         blocks = keys.groupBy(F.floor(place / BLOCK_BITS).alias("block")).agg(F.bitmap_construct_agg(place % BLOCK_BITS).alias("bits"))
-        grown, size = Bitmap(self.bits.copy()), BLOCK_BITS // 8
-        for block, bits in blocks.collect():
-            grown.bits[block * size : (block + 1) * size] |= np.frombuffer(bits, np.uint8)
-        return grown
+        size = BLOCK_BITS // 8
+        for block, found in blocks.collect():
+            bits[block * size : (block + 1) * size] |= np.frombuffer(found, np.uint8)
+        return Bitmap(bits)
+
+    def since(self, before: Bitmap) -> Bitmap:
+        """What was added to ``before``."""
+        return Bitmap(self.bits & ~before.grown(len(self.bits)))
 
     def has(self, keys: np.ndarray) -> np.ndarray:
         place = keys & np.uint64(8 * len(self.bits) - 1)
@@ -127,7 +138,7 @@ def _known_phrases(words: np.ndarray, keys: np.ndarray, now: Bitmap):
 def _count(batches, now: Broadcast, before: Broadcast | None):
     """Keys and counts of phrases that ``now`` admits and ``before`` did not."""
     gathered, size = [], 0
-    added = before and Bitmap(now.value.bits & ~before.value.bits)
+    added = before and now.value.since(before.value)
 
     def rows():
         keys, counts = np.unique(np.concatenate(gathered), return_counts=True)
@@ -195,19 +206,24 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     share = spark.sparkContext.broadcast
     current, last, counts, step = share(Bitmap()), [None] * SHARDS, None, 0
     while any(seen is not current for seen in last):
-        shard = step % SHARDS
-        if last[shard] is not current:
+        shard, before = step % SHARDS, last[step % SHARDS]
+        if before is not current:
             scan = words.where(F.col("shard") == shard).select("language", "words")
-            found = scan.mapInArrow(functools.partial(_count, now=current, before=last[shard]), "key long, n long").withColumn("first", F.lit(step))
+            found = scan.mapInArrow(functools.partial(_count, now=current, before=before), "key long, n long").withColumn("first", F.lit(step))
+            if counts is not None:
+                # A phrase first seen within the last cycle may be incomplete; of others, only frequent ones stay.
+                found = found.unionByName(counts.where(f"n >= {least} or first > {step - SHARDS}"))
+            old, counts = counts, materialise(found.groupBy("key").agg(F.sum("n").alias("n"), F.min("first").alias("first")), "collocations")
             last[shard] = current
-            # A phrase not seen before this cycle may still be incomplete.
-            open_or_frequent = f"n >= {least} or first > {step - SHARDS}"
-            found = found if counts is None else found.unionByName(counts.where(open_or_frequent))
-            counts = materialise(found.groupBy("key").agg(F.sum("n").alias("n"), F.min("first").alias("first")), "collocations")
+            if old is not None:
+                discard(old)
+            if before is not None and before not in last:
+                before.destroy()
             grown = current.value.with_keys(counts.where(F.col("n") >= least))
-            if (grown.bits != current.value.bits).any():
+            if grown.since(current.value).bits.any():
                 current = share(grown)
         step += 1
+    discard(words)
     named = texts.mapInArrow(functools.partial(_read_texts, frequent=current), "key long, lang string, phrase string, length int")
     named = named.groupBy("key").agg(F.min(F.struct("lang", "phrase", "length")).alias("of"))
     return counts.where(F.col("n") >= least).join(named, "key").select("of.*", "n")

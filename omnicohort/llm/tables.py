@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
-from omnicohort.session import fresh_dir
+from omnicohort.session import Files, fresh_dir
+
+#: Where ``materialise`` wrote what a DataFrame reads.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -19,4 +24,11 @@ def materialise(df: DataFrame, purpose: str, *folders: str) -> DataFrame:
     them reads nothing else."""
     path = fresh_dir(df.sparkSession, purpose)
     df.write.partitionBy(*folders).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Removes what ``materialise`` wrote, once nothing reads it any more."""
+    Files(stored.sparkSession).remove_own(_folders.pop(stored))

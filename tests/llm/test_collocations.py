@@ -47,7 +47,7 @@ def invented_texts() -> list[tuple]:
 @pytest.mark.parametrize("least,top", [(30, 2000), (9, 7)])
 def test_equals_a_plain_count(spark, monkeypatch, least, top):
     # A small bitmap, in which many phrases share a bit.
-    monkeypatch.setattr(c, "BITMAP_BITS", c.BLOCK_BITS)
+    monkeypatch.setattr(c, "MOST_BITS", c.BLOCK_BITS // 2)
     rows = invented_texts()
     docs = spark.createDataFrame(rows, "text string, lang string").withColumnRenamed("text", "body").selectExpr("body", "lang", "1 as key", "2 as n").repartition(3)
     phrases = c.frequent_phrases(docs, text_col="body", least=least)
