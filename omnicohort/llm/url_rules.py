@@ -12,7 +12,7 @@ start or end in two and fill the others. The boundaries come from a bounded samp
 only balance the work, and every page is judged whatever they are.
 
 Null addresses and ones without ``://`` have an empty host and path, and no rule fits them.
-Repeated rows are judged one by one. Between rules of equal length the one with the longer
+Repeated rows and rows without an id are judged one by one. Between rules of equal length the one with the longer
 host wins, then ``block``. Columns other than id and url are ignored.
 """
 
@@ -88,7 +88,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     spark = pages.sparkSession
     kind = pages.schema[id_col].dataType.simpleString()
     host, path = host_and_path(F.col(url_col).cast("string"))
-    keyed = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path")).withColumn("key", reversed_host(F.col("host")))
+    # As text, since pandas would turn whole numbers beside rules, which have none, into rounded ones.
+    keyed = pages.select(F.col(id_col).cast("string").alias("id"), host.alias("host"), path.alias("path")).withColumn("key", reversed_host(F.col("host")))
     # The id's hash spreads pages of one address; the key comes first, so intervals stay whole.
     keyed = keyed.withColumn("position", F.concat_ws("\x00", "key", "path", F.hex(F.xxhash64("id"))))
 
@@ -98,7 +99,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     boundaries = [sample[k * len(sample) // ranges] for k in range(1, ranges)] if sample else []
 
     placed = keyed.select("key", "path", "id", "position").mapInPandas(
-        functools.partial(_page_ranges, boundaries=boundaries), f"key string, path string, id {kind}, is_page boolean, range int"
+        functools.partial(_page_ranges, boundaries=boundaries), "key string, path string, id string, is_page boolean, range int"
     )
     rule_host = F.translate(F.col("host"), UPPER, LOWER)
     spread = rules.select(reversed_host(rule_host).alias("key"), "path", F.concat("host", "path").alias("rule"), "verdict").mapInPandas(
@@ -106,7 +107,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
         "key string, path string, rule string, verdict string, is_page boolean, range int",
     )
     together = placed.unionByName(spread, allowMissingColumns=True).repartition("range").sortWithinPartitions("range", "key", "is_page")
-    return together.mapInPandas(_sweep, f"id {kind}, host string, path string, rule string, verdict string").withColumnRenamed("id", id_col)
+    judged = together.mapInPandas(_sweep, "id string, host string, path string, rule string, verdict string")
+    return judged.withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id_col)
 
 
 def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:

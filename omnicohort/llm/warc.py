@@ -13,7 +13,8 @@ read from the archives by range, in the order in which they lie there.
 Files go to the cluster's shared folder under new names; only files that a finished task
 reported are read, so retried tasks leave nothing wrong behind. Null payloads are empty. Pages
 without an address are indexed under an empty key. Rows that repeat an id are captures of their
-own; if they are the largest with their payload, each is a response.
+own; if they are the largest with their payload, each is a response. A page without an id is a
+revisit of a page with one, or else a response.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ from omnicohort.session import fresh_dir
 #: Smallest payload that a revisit may stand for.
 LEAST_REVISIT_BYTES = 0
 BLOCK_LINES = 3000
+#: Compressed records that a task reads.
+TASK_BYTES = 8 << 20
 #: Directory entries that a lookup holds in memory; beyond them, an entry covers several blocks.
 DIRECTORY_ENTRIES = 200_000
 LEVEL = 3
@@ -113,8 +116,7 @@ def _write_archive(frames, folder: str):
         stream = stream or files.open_output_stream(f"{path}/{name}", compression=None)
         sizes = []
         for row in frame.itertuples(index=False):
-            original = None if pd.isna(row.original) else int(row.original)
-            packed = _gzip(record(int(row.page_id), row.url, row.payload or b"", original))
+            packed = _gzip(record(row.page_id or "", row.url, row.payload or b"", row.original))
             stream.write(packed)
             sizes.append(len(packed))
         ends = at + pd.Series(sizes, dtype="int64").cumsum()
@@ -209,7 +211,7 @@ def _read_records(frames, folder: str):
                     for size in sizes:
                         found.append(_describe(_gunzip(data[at : at + size])))
                         at += size
-        yield pd.DataFrame(found, columns=["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"]).astype({"refers_to": "Int64"})
+        yield pd.DataFrame(found, columns=["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
 
 def _touching(rows, most: int = 8 << 20):
@@ -230,8 +232,7 @@ def _describe(data: bytes) -> tuple:
     size = int(http["Content-Length"])
     if kind == "response" and (len(payload) != size or _digest(payload) != digest):
         raise ValueError(f"damaged record of page {headers['Page-ID']}")
-    original = headers.get("Refers-To-Page-ID")
-    return int(headers["Page-ID"]), headers["WARC-Target-URI"], size, digest, kind, original and int(original)
+    return headers["Page-ID"] or None, headers["WARC-Target-URI"], size, digest, kind, headers.get("Refers-To-Page-ID")
 
 
 def capture_key(url: Column, page_id: Column) -> Column:
@@ -253,9 +254,11 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     # Only payloads that occur more than once need their original looked up. They are written
     # first, so that the join can split the rows of a payload that is served very often.
     repeated = materialise(originals.where("n > 1").select("sha1", "largest"), "captures")
+    # Ids go to pandas as text: among missing ones it would round them.
+    original = F.when(~F.col("largest").eqNullSafe(F.col("page_id")), F.col("largest"))
     linked = rows.join(repeated, "sha1", "left").select(
-        "page_id", "url", "payload", capture_key(F.col("url"), F.col("page_id")).alias("key"),
-        F.when(F.col("largest") != F.col("page_id"), F.col("largest")).alias("original"),
+        F.col("page_id").cast("string").alias("page_id"), "url", "payload", capture_key(F.col("url"), F.col("page_id")).alias("key"),
+        original.cast("string").alias("original"),
     )
     place = "file string, offset long, length long"
     captures = materialise(linked.mapInPandas(functools.partial(_write_archive, folder=folder), f"key string, {place}"), "captures")
@@ -270,11 +273,15 @@ def read_captures(keys: DataFrame, directory: DataFrame, folder: str) -> DataFra
     place = "file string, offset long, length long"
     blocks = keys.mapInPandas(functools.partial(_find_blocks, shared=shared), f"key string, {place}")
     lines = blocks.repartition("file", "offset").sortWithinPartitions("file", "offset").mapInPandas(functools.partial(_read_blocks, folder=folder), place)
+    lines = materialise(lines, "captures")
+    # The rows are few bytes each, but stand for records to read.
+    tasks = (lines.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
     near = F.floor(F.col("offset") / (4 << 20))
-    return lines.repartition(F.col("file"), near).sortWithinPartitions("file", "offset").mapInPandas(
+    records = lines.repartition(tasks, F.col("file"), near).sortWithinPartitions("file", "offset").mapInPandas(
         functools.partial(_read_records, folder=folder),
-        "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long",
+        "page_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string",
     )
+    return records.withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")})
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
