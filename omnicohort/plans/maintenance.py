@@ -1,6 +1,7 @@
-"""Jobs that rewrite stored tables: erasing subjects, and keeping each entity's facts together.
+"""Jobs that rewrite stored tables: erasing subjects, keeping each entity's facts together, and
+giving each sample one ID.
 
-Both write new folders, publish them as the next version of the dataset in one step, and then
+All write new folders, publish them as the next version of the dataset in one step, and then
 remove the files they replaced. Readers see the old tables or the new ones. A stopped run leaves
 the old version current, and can be repeated.
 """
@@ -18,7 +19,7 @@ from omnicohort.cohort import COHORT_TABLES_SQL
 from omnicohort.functions import LINE_WHITESPACE, ascii_upper
 from omnicohort.operators.matrices import subject_of
 from omnicohort.plans.dataset import load_dataset_to
-from omnicohort.session import fresh_dir
+from omnicohort.session import fresh_dir, shared_dir
 from omnicohort.sources.dataset import Dataset
 from omnicohort.sources.lines import ANNOTATION
 
@@ -118,6 +119,85 @@ ERASE_SUBJECTS_SQL = (
 )
 
 
+# -- one ID for each sample ------------------------------------------------------------
+def unified_subject(subject_id: Column) -> Column:
+    return ascii_upper(subject_id)
+
+
+def unified_visit(visit_id: Column) -> Column:
+    """The visit without leading zeros; ``000`` is ``0``, and an empty one stays empty."""
+    return F.regexp_replace(visit_id, r"(?s)\A0+(?=.)", "")
+
+
+def _unified_sample(sample_id: Column) -> Column:
+    parts = [F.substring_index(sample_id, "-", end) for end in (1, -1)]
+    return F.concat_ws("-", unified_subject(parts[0]), unified_visit(parts[1]))
+
+
+def unify_sample_ids_in(ds: Dataset) -> DataFrame:
+    """Merge samples whose IDs differ only by letter case or by zeros before the visit.
+
+    Layers join on exact sample IDs, so a sample spelled in two ways falls apart. The sample,
+    visits and abundance tables take the unified IDs; no fact is lost or merged. Only folders of
+    facts that hold another spelling are rewritten, and a repeated run rewrites nothing. Visit
+    dates keep the spelling of the clinics' logs.
+
+    Returns, per sample, its IDs, the ``former_ids`` it had before this run and its ``n_facts``.
+    """
+    start = ds.current() or {"seq": 0, "tables": {}}
+    tables = dict(start["tables"])
+    unified = ds.sample.select(
+        _unified_sample(F.col("sample_id")).alias("sample_id"),
+        unified_subject(F.col("subject_id")).alias("subject_id"),
+        unified_visit(F.col("visit_id")).alias("visit_id"),
+        F.col("sample_id").alias("former_id"),
+    )
+    merged = unified.groupBy("sample_id", "subject_id", "visit_id").agg(F.array_sort(F.collect_set("former_id")).alias("former_ids"))
+    # Written first, since the spellings are gone from the dataset once it is.
+    former = ds.files.new_folder(f"{shared_dir(ds.spark)}/omnicohort/former-ids")
+    merged.write.parquet(former)
+    merged = ds.spark.read.schema(merged.schema).parquet(former)
+    other = F.col("sample_id") != _unified_sample(F.col("sample_id"))
+    if not ds.sample.filter(other).isEmpty():
+        run_id = ds.start_run("unify")
+        tables["sample"] = ds.write_table(run_id, "sample", merged)
+        tables["visits"] = ds.write_table(run_id, "visits", merged)
+        held = ds.rows_by_folder("abundance", other)
+        if held:
+            facts = ds.read_paths("abundance", list(held)).withColumn("sample_id", _unified_sample(F.col("sample_id")))
+            rewritten = ds.write_table(run_id, "abundance", facts)
+            tables["abundance"] = {
+                "paths": [p for p in tables["abundance"]["paths"] if p not in held] + rewritten["paths"],
+                "n_rows": tables["abundance"]["n_rows"],
+            }
+        ds.publish(tables, run_id, replaces=start)
+    ds.remove_replaced()
+    facts = ds.abundance.groupBy("sample_id").agg(F.count("*").alias("n_facts"))
+    return merged.join(facts, "sample_id", "left").select(
+        "sample_id", "subject_id", "visit_id", "former_ids", F.coalesce("n_facts", F.lit(0)).cast("bigint").alias("n_facts")
+    )
+
+
+def unify_sample_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load a dataset and give each of its samples one ID."""
+    ds = Dataset(spark, fresh_dir(spark, "datasets"))
+    load_dataset_to(spark, source_dir, ds.root)
+    return unify_sample_ids_in(ds)
+
+
+# Reference SQL (DuckDB).
+UNIFY_SAMPLE_IDS_SQL = (
+    COHORT_TABLES_SQL
+    + """, unified AS (
+  SELECT sample_id AS former_id, upper(subject_id) AS subject_id,
+    CASE WHEN visit_id <> '' AND ltrim(visit_id, '0') = '' THEN '0' ELSE ltrim(visit_id, '0') END AS visit_id FROM sample),
+facts AS (SELECT sample_id AS former_id, count(*) AS n FROM abundance GROUP BY 1)
+SELECT subject_id || '-' || visit_id AS sample_id, subject_id, visit_id, list_sort(list(former_id)) AS former_ids,
+  CAST(coalesce(sum(n), 0) AS BIGINT) AS n_facts
+FROM unified LEFT JOIN facts USING (former_id) GROUP BY subject_id, visit_id"""
+)
+
+
 # -- keeping an entity's facts together ------------------------------------------------
 # Stored bytes of a file, and facts of a row group. Readers skip row groups by their least and
 # greatest entity, so small ones keep a question about one entity small.

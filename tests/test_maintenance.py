@@ -163,3 +163,23 @@ def test_compacting_an_empty_dataset(spark, scratch_dir):
     assert maintenance.compact_facts_in(Dataset(spark, f"{scratch_dir}/none")).count() == 0
     dataset.create_dataset_at(spark, f"{scratch_dir}/empty")
     assert maintenance.compact_facts_in(Dataset(spark, f"{scratch_dir}/empty")).count() == 0
+
+
+def test_samples_of_several_spellings_become_one(spark, scratch_dir):
+    # Made-up samples whose IDs differ by case and by zeros before the visit.
+    files = {
+        "a.tsv": ("proteome", "SampleID\tP1\tP2\nAb-01\t1\t2\nab-1\t3\tNA\nAB-10\t5\t5\né-000\t1\t1", T0),
+        "b.tsv": ("metabolome", "SampleID\tM1\nAB-001\t7\nX-\t1\nX-0\tNA", T0 + dt.timedelta(days=1)),
+    }
+    source_dir = write_landing(f"{scratch_dir}/landing", files)
+    ds = Dataset(spark, f"{scratch_dir}/dataset")
+    dataset.load_dataset_to(spark, source_dir, ds.root)
+    expected = {
+        "AB-1": (["AB-001", "Ab-01", "ab-1"], 4), "AB-10": (["AB-10"], 2), "é-0": (["é-000"], 2), "X-": (["X-"], 1), "X-0": (["X-0"], 0),
+    }
+    assert {r.sample_id: (r.former_ids, r.n_facts) for r in maintenance.unify_sample_ids_in(ds).collect()} == expected
+    version = ds.current()
+    assert sorted(r.sample_id for r in ds.sample.collect()) == sorted(expected) and ds.visits.count() == 5
+    assert ds.abundance.join(ds.sample, "sample_id", "left_anti").count() == 0
+    again = {r.sample_id: (r.former_ids, r.n_facts) for r in maintenance.unify_sample_ids_in(ds).collect()}
+    assert again == {s: ([s], n) for s, (_, n) in expected.items()} and ds.current() == version

@@ -9,11 +9,13 @@ from __future__ import annotations
 import pytest
 
 from omnicohort.plans import (
+    changes,
     coverage,
     enrichment,
     integrity,
     loading,
     longitudinal,
+    maintenance,
     metabolites,
     profiles,
     questions,
@@ -75,6 +77,8 @@ PAIRS = [
     (longitudinal.subject_longitudinal_change, longitudinal.SUBJECT_LONGITUDINAL_CHANGE_SQL, False),
     (longitudinal.entity_time_trend, longitudinal.ENTITY_TIME_TREND_SQL, False),
     (enrichment.pathway_enrichment_ir_is, enrichment.PATHWAY_ENRICHMENT_SQL, False),
+    (changes.release_changes, changes.RELEASE_CHANGES_SQL, False),
+    (maintenance.unify_sample_ids, maintenance.UNIFY_SAMPLE_IDS_SQL, False),
 ]
 
 
