@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -296,14 +296,19 @@ def _indexed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a written text folder with 1-based positions in file-name then line order.
 
     Part files are numbered in partition order, so for a sorted result this order is the
-    sort order. A folder with no part file (an empty result) gives no rows. Positions come from per-partition counts and offsets (``zipWithIndex``),
-    which never gathers the lines in one task.
+    sort order. A task reads blocks of files, and Spark's row ids ascend within each. So lines
+    are numbered in their block, and only the blocks' sizes are put in order and added up.
     """
-    # A glob lists files sorted by name, unlike a plain folder listing.
-    indexed = spark.sparkContext.textFile(f"{path}/part-*").zipWithIndex()
-    return spark.createDataFrame(
-        indexed.map(lambda t: (t[1] + 1, t[0])), "line_no bigint, line string"
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_name").alias("part"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
     )
+    blocks = lines.groupBy("part", "block").agg(F.count("*").alias("n"), F.min("row").alias("first"))
+    before = F.sum("n").over(Window.orderBy("part", "block")) - F.col("n")
+    placed = blocks.select("part", "block", "first", before.alias("before"))
+    return lines.join(placed, ["part", "block"]).select((F.col("before") + F.col("row") - F.col("first") + 1).alias("line_no"), "line")
 
 
 def export_tsv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -314,18 +319,19 @@ def export_tsv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_query_tsv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the nine questions with their defaults, write each as text, read all back."""
-    cohort = Cohort(spark, source_dir)
+    """Load a dataset, run the nine questions on it, write each as text, read all back."""
+    ds = Dataset(spark, fresh_dir(spark, "datasets"))
+    load_dataset_to(spark, source_dir, ds.root)
     results = [
-        questions.older_subjects_in(cohort),
-        questions.bmi_range_in(cohort),
-        questions.subject_visits_in(cohort),
-        questions.subjects_with_layer_in(cohort),
-        questions.peak_kegg_ids_in(cohort),
-        questions.age_summary_in(cohort),
-        questions.pathway_counts_in(cohort),
-        questions.max_abundance_in(cohort),
-        questions.age_bmi_in(cohort),
+        questions.older_subjects_in(ds),
+        questions.bmi_range_in(ds),
+        questions.subject_visits_in(ds),
+        questions.subjects_with_layer_in(ds),
+        questions.peak_kegg_ids_in(ds),
+        questions.age_summary_in(ds),
+        questions.pathway_counts_in(ds),
+        questions.max_abundance_in(ds),
+        questions.age_bmi_in(ds),
     ]
     root = fresh_dir(spark, "exports")
     frames = []

@@ -148,3 +148,14 @@ def test_export_query_tsv_orders(spark, sf001):
     assert counts_ == sorted(counts_, reverse=True)
     assert sum(1 for r in out if r.query_no == 6) == 1
     assert sum(1 for r in out if r.query_no == 8) == 1
+
+
+def test_lines_are_numbered_across_files_and_blocks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "text")
+    spark.range(0, 5000, numPartitions=7).select(F.format_string("%05d", "id").alias("value")).write.text(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        got = {r.line_no: r.line for r in dataset.read_lines_in_order(spark, path).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {i + 1: f"{i:05d}" for i in range(5000)}
