@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from omnicohort.cohort import COHORT_TABLES_SQL, Cohort
 from omnicohort.functions import finite_or_null, is_finite
+from omnicohort.functions.statistics import correlation
 from omnicohort.operators.matrices import subject_of
 
 
@@ -262,7 +263,7 @@ def entity_sspg_correlation_in(tables) -> DataFrame:
     pairs = u.join(sspg, "subject_id")
     agg = pairs.groupBy("layer", "entity_id").agg(
         F.count("*").alias("n"),
-        F.corr("u", "sspg_level").alias("r_raw"),
+        correlation("u", "sspg_level").alias("r_raw"),
         F.var_samp("u").alias("var_u"),
         F.var_samp("sspg_level").alias("var_s"),
     )

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 
 from omnicohort.cohort import Cohort
-from omnicohort.plans import correlation
+from omnicohort.plans import correlation, profiles
 from omnicohort.plans.profiles import cell_means
 from tests.landing import write_landing
 
@@ -82,3 +83,31 @@ def test_outlier_in_an_unshared_sample_keeps_the_pair(spark, scratch_dir):
     (pair,) = correlation.entity_correlation_pairs_in(cohort).collect()
     assert (pair.entity_a, pair.entity_b, pair.n) == ("A", "B", 40)
     assert abs(pair.r - np.corrcoef(a, b)[0, 1]) < 1e-9
+
+
+def test_a_tiny_variance_far_from_the_median_keeps_its_r(spark, scratch_dir):
+    """A and B share samples only where both are large and nearly equal; C is constant there."""
+    rng = np.random.default_rng(9)
+    a = 1e6 + rng.normal(0, 1e-3, 30)
+    b = 5e5 - 2 * (a - 1e6) + rng.normal(0, 1e-4, 30)
+    rows = [f"S{i}-1\t{x!r}\t{y!r}\t4e7" for i, (x, y) in enumerate(zip(a.tolist(), b.tolist()))]
+    # Made up for the test: each entity's other samples, which set its median.
+    for k in range(3):
+        for i in range(40):
+            cells = ["NA"] * 3
+            cells[k] = repr(float(rng.normal(0, 1)))
+            rows.append(f"S{i}-{k + 2}\t" + "\t".join(cells))
+    at = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    text = "\n".join(["SampleID\tA\tB\tC", *rows])
+    cohort = Cohort(spark, write_landing(os.path.join(scratch_dir, "landing"), {"proteome/p.tsv": ("proteome", text, at)}))
+    (pair,) = correlation.entity_correlation_pairs_in(cohort).collect()
+    assert (pair.entity_a, pair.entity_b, pair.n) == ("A", "B", 30)
+    assert abs(pair.r - np.corrcoef(a, b)[0, 1]) < 1e-6
+
+
+def test_sspg_correlation_of_a_constant_entity_is_null(spark):
+    subjects = spark.createDataFrame([("S1", 80.0), ("S2", 90.0), ("S3", 120.0)], "subject_id string, sspg_level double")
+    facts = [("proteome", f"S{s}-1", entity, v) for s in (1, 2, 3) for entity, v in (("ZERO", 0.0), ("RISING", float(s)))]
+    abundance = spark.createDataFrame(facts, "layer string, sample_id string, entity_id string, abundance double")
+    got = {r.entity_id: r.r for r in profiles.entity_sspg_correlation_in(SimpleNamespace(subject=subjects, abundance=abundance)).collect()}
+    assert got["ZERO"] is None and abs(got["RISING"] - np.corrcoef([1, 2, 3], [80, 90, 120])[0, 1]) < 1e-9
