@@ -9,7 +9,8 @@ factors computed once, and maps the difference to 0..1.
 
 Null and empty texts have the statistics of an empty text and get a score like any other.
 Labels, language, source and id are no inputs of a score. Repeated rows are scored one by one.
-Columns other than those named are ignored. Training needs labelled rows of both classes.
+Columns other than those named are ignored. Training needs labelled rows of both
+classes; an empty table needs none and gives no rows.
 """
 
 from __future__ import annotations
@@ -141,6 +142,9 @@ def quality_scores(
         .withColumn("held_out", F.coalesce(held_out, F.lit(False))),
         "quality-classifier",
     )
+    if described.isEmpty():
+        # Nothing to score, and nothing to train on.
+        return described.selectExpr(id_col, "held_out", "double(null) as score", "int(null) as predicted")
     labelled = labels.select(id_col, F.col(label_col).cast("int").alias("label")).where("label is not null")
     model = Discriminant.trained(described.where("not held_out").join(labelled, id_col), "label")
     return (
