@@ -2,13 +2,15 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from omnicohort.llm import quality_classifier, tokenization
 
 
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
-    held_out = docs.doc_id % 4 == 2
+    held_out = F.col("doc_id") % 4 == 2
     scores = quality_classifier.quality_scores(docs, labels, held_out)
     assert scores.columns == ["doc_id", "held_out", "score", "predicted"] and scores.count() == 0
     path = tokenization.word_vocabulary(os.environ["TOKENIZER_DIR"])
