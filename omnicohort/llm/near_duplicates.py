@@ -9,27 +9,27 @@ sets is at least 0.75, and the groups are the connected components of the links.
    other positions of the signature. Classes that stand next to each other and share a prefix
    are candidates: in thin regions a short prefix is enough, in crowded ones the sort puts the
    longest common prefixes side by side, which is the adaptive depth.
-3. Candidates whose signatures agree enough are confirmed on the full sets.
-4. Links are merged into components. New forests are then planted over the classes that had
-   neighbours, with the signature's positions dealt anew, and only pairs of different
-   components are compared, until a planting joins nothing: a class in a crowded region meets
-   new neighbours each time.
+3. Candidates are confirmed on the full sets, and their links merged into components.
+4. In crowded regions a class has more similar neighbours than it met. A join on rare shingles
+   finishes these regions exactly: two linked sets share one of the few rarest shingles of each,
+   so only classes of different components that do so are confirmed as well.
 
 The orders are range-partitioned with the class as last key, so a region of any size spreads
-over tasks; every class has a fixed number of neighbours, so candidates grow with the rows.
+over tasks. Most of a large group is one component by the time of the join, and classes of one
+component aren't compared again, so a group costs its stragglers times its size and not all pairs.
+What remains to be missed is a link whose ends share no prefix in any order (5 in a million).
 
 Null, empty and blank texts have an empty set and are linked with nothing. Repeated ids
 are allowed: each row is judged by its own text. Rows without an id are linked with nothing.
+An empty table gives no rows.
 Columns other than the id and the text are ignored.
 """
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from omnicohort.llm import flat_text as ft
@@ -47,12 +47,8 @@ LEAST_PREFIX = 2
 LEAST_COMMON = 4
 #: How many following classes of an order each class is compared with.
 NEIGHBOURS = 4
-#: Forests that each planting after the first has. They stand over few classes and cost less
-#: than another round of moving texts.
-LATER_FORESTS = 4
-#: Share of equal signature values below which a pair isn't confirmed on its sets. At
-#: similarity 0.75, fewer than half of 96 values agree with a probability under 1e-7.
-LEAST_AGREEMENT = 0.5
+#: Rows of a shingle that meet in one group of the join; a shingle with more is dealt to several.
+SHINGLE_ROWS = 1000
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,78 +117,65 @@ def _values(column: pa.Array, kind=np.uint32) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
 
-def _orders(batches, forests: range):
-    """A row per class and sorted order of the forests, with the values that the order sorts by.
+def _orders(batches):
+    """A row per class and sorted order, with the signature values that the order sorts by.
 
     The values are written high byte first, so that Spark's order of binaries is theirs.
     """
-    dealt = np.concatenate([np.random.default_rng(forest).permutation(ORDERS * DEPTH) for forest in forests])
-    trees = np.arange(ORDERS * len(forests), dtype=np.int32)
+    dealt = np.random.default_rng(0).permutation(ORDERS * DEPTH)
+    trees = np.arange(ORDERS, dtype=np.int32)
     for batch in batches:
         if batch.num_rows:
             keys = _values(batch.column(1))[:, dealt].astype(">u4").reshape(-1, DEPTH)
-            again = pa.array(np.repeat(np.arange(batch.num_rows), len(trees)))
+            again = pa.array(np.repeat(np.arange(batch.num_rows), ORDERS))
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.tile(trees, batch.num_rows)),
-                    pa.array(_binary_rows(keys), pa.binary()),
-                    batch.column(0).take(again),
-                    batch.column(2).take(again),
-                ],
-                names=["tree", "key", "id", "component"],
+                [pa.array(np.tile(trees, batch.num_rows)), pa.array(_binary_rows(keys), pa.binary()), batch.column(0).take(again)],
+                names=["tree", "key", "class"],
             )
 
 
-def _compared(component: np.ndarray):
-    """Positions to compare: each with the next few, and with the next component's first.
-
-    Where one large component fills a region, the latter are the pairs that still join something.
-    """
-    n = len(component)
-    for k in range(1, NEIGHBOURS + 1):
-        yield np.arange(max(0, n - k)), np.arange(min(k, n), n)
-    change = np.flatnonzero(component[1:] != component[:-1]) + 1
-    if len(change):
-        before = np.arange(change[-1])
-        yield before, change[np.searchsorted(change, before, "right")]
+def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    found = np.unique(np.sort(np.stack((a, b)), axis=0), axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
 
 
-def _neighbours(batches, chained: bool):
-    """Pairs of different components among rows sorted by order and key.
+def _neighbours(batches):
+    """Candidate pairs among rows sorted by order and key, and each class that may have more as a pair with itself.
 
-    ``chained`` leaves out a pair if both have a partner right beside them, on the side of the
-    other: a chain joins a group of copies as well as all pairs do. A later planting compares
-    what the chain left apart.
+    Left out is a pair if both have a partner right beside them, on the side of the other: a
+    chain joins a group of copies as well as all pairs do. Such classes have a candidate. More
+    than its candidates may have a class whose prefix goes on beyond the rows it is compared
+    with, or that stands at an end of the task's rows.
     """
     last = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = [batch.column(0).to_numpy(), _values(batch.column(1)), batch.column(2).to_numpy(), batch.column(3).to_numpy()]
-        if last is not None:
+        rows = [batch.column(0).to_numpy(), _values(batch.column(1)), batch.column(2).to_numpy()]
+        if last is None:
+            yield _pairs(rows[2][: NEIGHBOURS + 1], rows[2][: NEIGHBOURS + 1])
+        else:
             rows = [np.concatenate(x) for x in zip(last, rows)]
-        last = [x[-NEIGHBOURS:] for x in rows]
-        tree, keys, ids, component = rows
-        pairs = []
-        beside = None
-        for a, b in _compared(component):
-            common = keys[a] == keys[b]
-            near = common[:, :LEAST_PREFIX].all(1) & (common.sum(1) >= LEAST_COMMON) & (tree[a] == tree[b]) & (component[a] != component[b])
+        last = [x[-NEIGHBOURS - 1 :] for x in rows]
+        tree, keys, classes = rows
+        n, ends, beside = len(tree), [], None
+        for k in range(1, min(NEIGHBOURS + 1, n - 1) + 1):
+            common = keys[:-k] == keys[k:]
+            region = common[:, :LEAST_PREFIX].all(1) & (tree[:-k] == tree[k:])
+            if k > NEIGHBOURS:
+                at = np.unique(np.flatnonzero(region)[:, None] + np.arange(k + 1))
+                ends.append((classes[at], classes[at]))
+                continue
+            near = region & (common.sum(1) >= LEAST_COMMON)
             if beside is None:
                 beside = near
-            elif chained:
-                near &= ~(beside[a] & beside[b - 1])
-            pairs.append(np.sort(np.stack((ids[a][near], ids[b][near])), axis=0))
-        found = np.unique(np.concatenate(pairs, axis=1), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
-
-
-def _agreeing(batches):
-    for batch in batches:
-        if batch.num_rows:
-            same = (_values(batch.column(2), np.uint8) == _values(batch.column(3), np.uint8)).mean(1)
-            good = pa.array(same >= LEAST_AGREEMENT)
-            yield pa.RecordBatch.from_arrays([batch.column(k).filter(good) for k in (0, 1)], names=["a", "b"])
+            else:
+                near = near & ~(beside[: n - k] & beside[k - 1 :])
+            ends.append((classes[:-k][near], classes[k:][near]))
+        if ends:
+            yield _pairs(*(np.concatenate(x) for x in zip(*ends)))
+    if last is not None:
+        yield _pairs(last[2], last[2])
 
 
 def _confirmed(batches):
@@ -202,82 +185,134 @@ def _confirmed(batches):
             both = np.sort(np.concatenate((x, y)))
             common = int((both[1:] == both[:-1]).sum())
             linked.append(100 * common >= MIN_SIMILARITY_PERCENT * (len(both) - common))
+        yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(linked, pa.bool_())) for k in (0, 1)], names=["a", "b"])
+
+
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a`` and ``b`` of classes whose sets are similar enough."""
+    of = lambda side: texts.select(F.col("class").alias(side), F.col("text").alias(f"text_{side}"))
+    both = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "text_a", "text_b")
+    return materialise(both.mapInArrow(_confirmed, "a long, b long"), "near-duplicates")
+
+
+def _set_rows(batches):
+    """A row per class and distinct shingle, with the size of the class's set."""
+    for batch in ft.chunks(batches):
+        sets = shingle_sets(batch.column(1))
+        sizes = np.array([len(s) for s in sets])
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(linked, pa.bool_())], names=["a", "b", "linked"]
+            [
+                batch.column(0).take(pa.array(np.repeat(np.arange(len(sets)), sizes))),
+                pa.array(np.repeat(sizes, sizes)),
+                pa.array(np.concatenate(sets).view(np.int64)),
+            ],
+            names=["class", "size", "shingle"],
         )
 
 
-def _low_bytes(batches):
-    """Signatures cut to a byte a value: enough to compare them, a quarter to send."""
-    for batch in batches:
-        if batch.num_rows:
-            rows = _binary_rows(_values(batch.column(1)).astype(np.uint8))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["id", "signature"])
+def _named_as_expected(batches):
+    for batch in ft.chunks(batches):
+        names = [_set_name(s) if len(s) else None for s in shingle_sets(batch.column(1))]
+        yield batch.filter(pa.array([x == y for x, y in zip(names, batch.column(2).to_pylist())], pa.bool_()))
 
 
-def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
-    """The pairs with ``column`` of either side."""
-    of = lambda side: values.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}"))
-    return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", f"{column}_a", f"{column}_b")
+def _texts_of(classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``class`` and one ``text`` for each of ``classes``, found by its least id."""
+    found = materialise(texts.join(classes, "id").select("class", "text", "set_name"), "near-duplicates")
+    if found.count() > classes.count():  # repeated ids, perhaps with other texts
+        own = found.mapInArrow(_named_as_expected, found.schema)
+        found = materialise(own.dropDuplicates(["class"]), "near-duplicates")
+    return found.select("class", "text")
 
 
-def _candidates(classes: DataFrame, forests: range) -> DataFrame:
-    """Pairs of neighbours in ``forests`` over classes with an id, a signature and a component."""
-    return materialise(
-        classes.select("id", "signature", "component")
-        .mapInArrow(functools.partial(_orders, forests=forests), "tree int, key binary, id long, component long")
-        .repartitionByRange("tree", "key", "id")
-        .sortWithinPartitions("tree", "key", "id")
-        .mapInArrow(functools.partial(_neighbours, chained=forests.start == 0), "a long, b long")
-        .distinct(),
-        "near-duplicates",
+def _sharing_rare_shingles(texts: DataFrame, component: DataFrame) -> DataFrame:
+    """All pairs of classes of different components that can be similar enough, and few others.
+
+    Shingles are ordered from rare to frequent, the same way for all sets. Take the rarest one
+    that two sets share: they share no more than what each has from there on (``rest``), and at a
+    similarity of 3/4 they share 3/7 of their summed sizes at least. So it is among the rarest
+    quarter of either set.
+    """
+    share = f"{MIN_SIMILARITY_PERCENT} * (size + other_size) <= {100 + MIN_SIMILARITY_PERCENT}"
+    rows = texts.mapInArrow(_set_rows, "class long, size long, shingle long")
+    times = rows.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    frequent_first = Window.partitionBy("class").orderBy(F.desc("times"), F.desc("shingle"))
+    rare = (
+        rows.join(times, "shingle")
+        .withColumn("rest", F.row_number().over(frequent_first))
+        .where(f"100 * rest >= {MIN_SIMILARITY_PERCENT} * size")
+        .select("class", "size", "shingle", "rest")
+    )
+    members = component.groupBy("component").agg(F.count("*").alias("members"))
+    rare = materialise(rare.join(component.join(members, "component"), "class"), "near-duplicates")
+    mixed = (
+        rare.groupBy("shingle")
+        .agg(
+            F.max(F.struct("members", "component")).component.alias("main"),
+            F.min("component").alias("least"),
+            F.max("component").alias("greatest"),
+            F.ceil(F.count("*") / SHINGLE_ROWS).cast("int").alias("parts"),
+        )
+        .where("least < greatest")
+        .select("shingle", "main", "parts")
+    )
+    rare = rare.drop("members").join(mixed, "shingle")
+    # One of two components isn't the main one of the shingle, so only its classes look for partners.
+    seeking = rare.where("component <> main").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    others = rare.select(
+        "shingle",
+        F.pmod(F.xxhash64("class"), "parts").cast("int").alias("part"),
+        *(F.col(c).alias(f"other_{c}") for c in ("class", "size", "rest", "component")),
+    )
+    return (
+        seeking.join(others, ["shingle", "part"])
+        .where("component <> other_component and (other_component = main or class < other_class)")
+        .where(f"{share} * rest and {share} * other_rest")
+        .select(F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b"))
+        .distinct()
     )
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: the id, ``n_shingles``, ``component_id`` (the smallest id
     reachable over links, itself included) and ``kept`` (whether it is that id)."""
-    description = "id long, n_shingles long, set_name binary, signature binary"
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    described = materialise(texts.mapInArrow(_describe, description), "near-duplicates")
+    described = materialise(
+        texts.mapInArrow(_describe, "id long, n_shingles long, set_name binary, signature binary").withColumn(
+            "set_name", F.when(F.col("id").isNotNull(), F.col("set_name"))
+        ),
+        "near-duplicates",
+    )
     classes = materialise(
-        described.where("set_name is not null and id is not null").groupBy("set_name").agg(F.min("id").alias("id"), F.first("signature").alias("signature")),
+        described.where("set_name is not null")
+        .groupBy("set_name")
+        .agg(F.min("id").alias("id"), F.first("signature").alias("signature"))
+        .withColumn("class", F.monotonically_increasing_id()),
         "near-duplicates",
     )
-    candidates = _candidates(classes.withColumn("component", F.col("id")), range(1))
-    # A class without any neighbour shares no prefix with a similar one: from here on, texts move
-    # only for the others. Describing those again is cheaper than moving all signatures.
-    component = materialise(
-        candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("component", F.col("id")), "near-duplicates"
+    met = materialise(
+        classes.select("class", "signature")
+        .mapInArrow(_orders, "tree int, key binary, class long")
+        .repartitionByRange("tree", "key", "class")
+        .sortWithinPartitions("tree", "key", "class")
+        .mapInArrow(_neighbours, "a long, b long")
+        .distinct(),
+        "near-duplicates",
     )
-    texts = materialise(texts.join(component, "id", "left_semi"), "near-duplicates")
-    signatures = materialise(
-        texts.mapInArrow(_describe, description).where("signature is not null").select("id", "signature"), "near-duplicates"
+    # A class that met no other shares no prefix with a similar one: from here on, texts move only for the rest.
+    rest = materialise(met.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "near-duplicates")
+    texts = _texts_of(classes.select("class", "id", "set_name").join(rest, "class"), texts)
+    joined = connected_components(_links(met.where("a < b"), texts).toDF("src", "dst"))
+    component = materialise(
+        rest.join(joined.toDF("class", "component"), "class", "left").select("class", F.coalesce("component", "class").alias("component")),
+        "near-duplicates",
     )
-    low_bytes = signatures.mapInArrow(_low_bytes, "id long, signature binary")
-    judged, planted = None, 1
-    while True:
-        if judged is not None:
-            candidates = candidates.join(judged, ["a", "b"], "left_anti")
-        likely = _with_both(candidates, low_bytes, "signature").mapInArrow(_agreeing, "a long, b long")
-        fresh = materialise(
-            _with_both(likely, texts, "text").mapInArrow(_confirmed, "a long, b long, linked boolean"), "near-duplicates"
-        )
-        links = fresh.where("linked")
-        if judged is not None and links.isEmpty():
-            break
-        judged = fresh.select("a", "b") if judged is None else judged.union(fresh.select("a", "b"))
-        ends = links.join(component.toDF("a", "src"), "a").join(component.toDF("b", "dst"), "b").select("src", "dst")
-        joined = connected_components(ends).toDF("component", "joined")
-        component = materialise(
-            component.join(joined, "component", "left").select("id", F.coalesce("joined", "component").alias("component")),
-            "near-duplicates",
-        )
-        candidates = _candidates(signatures.join(component, "id"), range(planted, planted + LATER_FORESTS))
-        planted += LATER_FORESTS
-    of_class = classes.join(component, "id", "left").select("set_name", F.coalesce("component", "id").alias("component"))
-    reached = F.coalesce("component", "id")
-    return described.join(of_class, "set_name", "left").select(
+    late = _links(_sharing_rare_shingles(texts, component), texts)
+    joined = connected_components(joined.union(late).toDF("src", "dst")).toDF("class", "component")
+    classes = classes.join(joined, "class", "left").select("set_name", "id", F.coalesce("component", "class").alias("component"))
+    least = classes.groupBy("component").agg(F.min("id").alias("least"))
+    reached = F.coalesce("least", "id")
+    return described.join(classes.join(least, "component").select("set_name", "least"), "set_name", "left").select(
         F.col("id").alias(id_col), "n_shingles", reached.alias("component_id"), F.coalesce(reached == F.col("id"), F.lit(True)).alias("kept")
     )
 
