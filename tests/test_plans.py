@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from omnicohort.cohort import Cohort
-from omnicohort.plans import dataset, profiles, questions
+from omnicohort.operators import matrices
+from omnicohort.plans import dataset, models, profiles, questions
 from omnicohort.sources.dataset import Dataset
+from omnicohort.sources.lines import MATRICES
 
 
 def plan(df) -> str:
@@ -35,3 +37,17 @@ def test_header_attach_reads_once_and_shuffles_once(spark, sf0001):
     # and the header window reuse that partitioning.
     assert text.count("Exchange hashpartitioning") == 1
     assert text.count("FileScan parquet") == 1
+
+
+def test_cells_of_a_sample_are_combined_where_its_lines_are(spark, sf0001):
+    cohort = Cohort(spark, sf0001)
+    lines = matrices.accepted_by_sample([(source, cohort.raw_lines(source)) for source in MATRICES], 4)
+    text = plan(profiles.cell_means(matrices.melt(lines)))
+    assert text.count("Exchange hashpartitioning(sample_id") == 1
+    # Lines move, not the facts melted from them.
+    assert "Exchange" not in text.partition("Generate posexplode")[0]
+
+
+def test_wide_lines_are_laid_out_without_a_lookup_per_cell(spark, sf0001):
+    text = plan(models._wide_lines(Cohort(spark, sf0001).layer_abundance("proteome")))
+    assert "map_from_entries" not in text and "element_at" not in text
