@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from omnicohort import cohort as cohorts
 from omnicohort.cohort import Cohort
 from omnicohort.operators import matrices
-from omnicohort.plans import dataset, models, profiles, questions
+from omnicohort.plans import dataset, integrity, models, profiles, questions
 from omnicohort.sources.dataset import Dataset
 from omnicohort.sources.lines import MATRICES
 
@@ -51,3 +54,13 @@ def test_cells_of_a_sample_are_combined_where_its_lines_are(spark, sf0001):
 def test_wide_lines_are_laid_out_without_a_lookup_per_cell(spark, sf0001):
     text = plan(models._wide_lines(Cohort(spark, sf0001).layer_abundance("proteome")))
     assert "map_from_entries" not in text and "element_at" not in text
+
+
+@pytest.mark.parametrize("query", [
+    profiles.normalized_abundance,
+])
+def test_facts_stay_with_their_sample(spark, sf0001, monkeypatch, query):
+    monkeypatch.setattr(cohorts, "LEAST_TASK_BYTES", 1 << 10)  # several tasks for a small table
+    moves = [line for line in plan(query(spark, sf0001)).split("\n") if "Exchange hashpartitioning" in line]
+    assert any("hashpartitioning(sample_id#" in line for line in moves)
+    assert not any("sample_id#" in line and "entity_id#" in line for line in moves)
