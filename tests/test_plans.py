@@ -63,6 +63,7 @@ def test_wide_lines_are_laid_out_without_a_lookup_per_cell(spark, sf0001):
     profiles.sample_summary,
     profiles.entity_summary,
     profiles.abundance_zscores,
+    integrity.distinct_abundance,
 ])
 def test_facts_stay_with_their_sample(spark, sf0001, monkeypatch, query):
     monkeypatch.setattr(cohorts, "LEAST_TASK_BYTES", 1 << 10)  # several tasks for a small table
