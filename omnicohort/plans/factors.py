@@ -76,7 +76,7 @@ def entity_factor_effects_in(tables) -> DataFrame:
     )
     n = F.count("*")
     together = [(n * F.covar_pop(a, b)).alias(f"{a}_{b}") for a, b in PAIRS]
-    sums = subject_means(tables.abundance).join(subjects, "subject_id").groupBy("layer", "entity_id").agg(
+    sums = subject_means(tables).join(subjects, "subject_id").groupBy("layer", "entity_id").agg(
         n.alias("n"), F.sum(F.col("u") * F.col("u")).alias("size"), *together
     )
     fits = sums.mapInArrow(_fit, "layer string, entity_id string, factor string, n long, effect double, t_stat double, p_value double")

@@ -9,7 +9,7 @@ import pytest
 from omnicohort import cohort as cohorts
 from omnicohort.cohort import Cohort
 from omnicohort.operators import matrices
-from omnicohort.plans import dataset, integrity, models, profiles, questions
+from omnicohort.plans import dataset, factors, integrity, models, profiles, questions
 from omnicohort.sources.dataset import Dataset
 from omnicohort.sources.lines import MATRICES
 
@@ -70,3 +70,15 @@ def test_facts_stay_with_their_sample(spark, sf0001, monkeypatch, query):
     moves = [line for line in plan(query(spark, sf0001)).split("\n") if "Exchange hashpartitioning" in line]
     assert any("hashpartitioning(sample_id#" in line for line in moves)
     assert not any("sample_id#" in line and "entity_id#" in line for line in moves)
+
+
+@pytest.mark.parametrize("query", [
+    profiles.differential_abundance_ir_is,
+    profiles.entity_sspg_correlation,
+    factors.entity_factor_effects,
+])
+def test_facts_stay_with_their_subject(spark, sf0001, monkeypatch, query):
+    monkeypatch.setattr(cohorts, "LEAST_TASK_BYTES", 1 << 10)  # several tasks for a small table
+    moves = [line for line in plan(query(spark, sf0001)).split("\n") if "Exchange hashpartitioning" in line]
+    assert any("hashpartitioning(subject_id#" in line for line in moves)
+    assert not any("subject_id#" in line and "entity_id#" in line for line in moves)
