@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from omnicohort import cohort as cohorts
 from omnicohort.cohort import Cohort
@@ -82,3 +83,8 @@ def test_facts_stay_with_their_subject(spark, sf0001, monkeypatch, query):
     moves = [line for line in plan(query(spark, sf0001)).split("\n") if "Exchange hashpartitioning" in line]
     assert any("hashpartitioning(subject_id#" in line for line in moves)
     assert not any("subject_id#" in line and "entity_id#" in line for line in moves)
+
+
+def test_a_task_melts_a_bounded_number_of_facts(spark, sf001):
+    tasks = Cohort(spark, sf001).abundance.groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] < 200_000
