@@ -12,6 +12,7 @@ from omnicohort.cohort import Cohort
 from omnicohort.functions import finite_or_null
 from omnicohort.operators import matrices
 from omnicohort.session import fresh_dir
+from omnicohort.sources.dataset import write_facts
 
 # Subjects who must share their age band, sex and race for these to be released.
 LEAST_GROUP = 5
@@ -80,7 +81,7 @@ def release_deidentified_to(cohort: Cohort, release_dir: str, secret: str, k: in
         "errorifexists"
     ).parquet(f"{release_dir}/sample")
     facts = matrices.melt(cohort.accepted_matrix_lines.withColumn("sample_id", renamed))
-    facts.write.mode("errorifexists").partitionBy("layer").parquet(f"{release_dir}/abundance")
+    write_facts(facts, f"{release_dir}/abundance")
     return spark.read.parquet(f"{release_dir}/subject")
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from omnicohort import schemas
 from omnicohort.session import Files
+from omnicohort.sources.lines import LAYERS
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,17 @@ class DatasetNotEmpty(RuntimeError):
     """Raised when a load would write into a dataset that already holds rows."""
 
 
+def write_facts(facts: DataFrame, path: str) -> None:
+    """Write facts in a new folder, partitioned by layer.
+
+    Each layer is written by itself. Written together, the facts of every task would first be
+    sorted by their layer, all of them in memory.
+    """
+    for layer in LAYERS:
+        of_layer = facts.filter(F.col("layer") == layer).drop("layer")
+        of_layer.write.mode("errorifexists").parquet(f"{path}/layer={layer}")
+
+
 class Dataset:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -106,13 +118,15 @@ class Dataset:
     def write_table(self, run_id: str, table: str, df: DataFrame, **options) -> dict:
         """Write one table's files into a fresh attempt folder, count them back, mark done.
 
-        ``options`` go to the Parquet writer.
+        ``options`` go to the Parquet writer; facts written with any must be sorted by layer.
         """
         path = self.attempt_path(run_id, table)
-        writer = df.select(*[f.name for f in STORED_TABLES[table].fields]).write.mode("errorifexists").options(**options)
-        if table == "abundance":
-            writer = writer.partitionBy("layer")
-        writer.parquet(path)
+        rows = df.select(*[f.name for f in STORED_TABLES[table].fields])
+        if table == "abundance" and not options:
+            write_facts(rows, path)
+        else:
+            writer = rows.write.mode("errorifexists").options(**options)
+            (writer.partitionBy("layer") if table == "abundance" else writer).parquet(path)
         n_rows = self.read_paths(table, [path]).count()
         entry = {"paths": [path], "n_rows": n_rows}
         self.files.write_json_once(f"{self.root}/{RUNS}/{run_id}/_done/{table}.json", entry)

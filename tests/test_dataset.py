@@ -8,11 +8,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from omnicohort import schemas
 from omnicohort.cohort import Cohort, ReceivedCohort
 from omnicohort.plans import dataset
 from omnicohort.session import Files
-from omnicohort.sources.dataset import Dataset, DatasetNotEmpty
-from omnicohort.sources.lines import SUBJECTS, unique_lines
+from omnicohort.sources.dataset import Dataset, DatasetNotEmpty, write_facts
+from omnicohort.sources.lines import LAYERS, SUBJECTS, unique_lines
 from tests.helpers import assert_same_rows
 
 
@@ -159,3 +160,12 @@ def test_lines_are_numbered_across_files_and_blocks(spark, scratch_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == {i + 1: f"{i:05d}" for i in range(5000)}
+
+
+def test_facts_are_written_layer_by_layer(spark, sf0001, scratch_dir):
+    facts = Cohort(spark, sf0001).abundance.filter("layer <> 'proteome'")
+    path = os.path.join(scratch_dir, "facts")
+    write_facts(facts, path)
+    assert {n for n in os.listdir(path) if n.startswith("layer=")} == {f"layer={layer}" for layer in LAYERS}
+    written = spark.read.schema(schemas.ABUNDANCE).parquet(path).select(facts.columns)
+    assert facts.exceptAll(written).isEmpty() and written.exceptAll(facts).isEmpty()
