@@ -161,6 +161,19 @@ def load_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
 APPEND_TABLES = ("sample", "visits", "abundance", "rejects")
 
 
+class NewLines(Cohort):
+    """A cohort without the matrix lines that a ledger names. Headers are in no ledger, so all stay."""
+
+    def __init__(self, cohort: Cohort, ledger: DataFrame):
+        super().__init__(cohort.spark, cohort.source_dir, cohort.layers)
+        self.cohort = cohort
+        self.ledger = ledger
+
+    def raw_lines(self, source: src.Source) -> DataFrame:
+        loaded = self.ledger.filter(F.col("layer") == source.name)
+        return self.cohort.raw_lines(source).join(loaded, ["file", "line_no"], "left_anti")
+
+
 def append_matrix_lines(ds: Dataset, cohort: Cohort) -> DataFrame:
     """Add the matrix lines of ``cohort`` that the dataset has not loaded yet.
 
@@ -179,11 +192,10 @@ def append_matrix_lines(ds: Dataset, cohort: Cohort) -> DataFrame:
         new_sample = matrices.sample_table(matrices.accepted(status)).join(
             existing, "sample_id", "left_anti"
         )
-        fresh_lines = cohort.matrix_lines.join(ledger, key, "left_anti")
         parts = {
             "sample": new_sample,
             "visits": matrices.visits_table(new_sample),
-            "abundance": matrices.melt(matrices.accepted(fresh_lines)),
+            "abundance": NewLines(cohort, ledger).abundance,
             "rejects": matrices.matrix_rejects(status),
         }
         m = ds.current() or {"tables": {}}

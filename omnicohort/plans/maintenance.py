@@ -199,9 +199,10 @@ FROM unified LEFT JOIN facts USING (former_id) GROUP BY subject_id, visit_id"""
 
 
 # -- keeping an entity's facts together ------------------------------------------------
-# Stored bytes of a file, and facts of a row group. Readers skip row groups by their least and
-# greatest entity, so small ones keep a question about one entity small.
-FILE_BYTES = 128 << 20
+# Stored bytes of a file, and facts of a row group. One task sorts the facts of a file in memory:
+# two or three million. Readers skip row groups by their least and greatest entity, so small ones
+# keep a question about one entity small.
+FILE_BYTES = 8 << 20
 GROUP_FACTS = 100_000
 
 

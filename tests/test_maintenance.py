@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from omnicohort.cohort import ReceivedCohort
+from omnicohort.cohort import Cohort, ReceivedCohort
 from omnicohort.plans import dataset, longitudinal, maintenance
 from omnicohort.plans.profiles import finite_facts
 from omnicohort.session import Files
@@ -183,3 +183,12 @@ def test_samples_of_several_spellings_become_one(spark, scratch_dir):
     assert ds.abundance.join(ds.sample, "sample_id", "left_anti").count() == 0
     again = {r.sample_id: (r.former_ids, r.n_facts) for r in maintenance.unify_sample_ids_in(ds).collect()}
     assert again == {s: ([s], n) for s, (_, n) in expected.items()} and ds.current() == version
+
+
+def test_only_lines_outside_the_ledger_are_new(spark, sf0001):
+    cohort = Cohort(spark, sf0001)
+    lines = cohort.matrix_line_status.select("layer", "file", "line_no")
+    loaded = spark.createDataFrame(lines.filter("line_no % 2 = 0").collect(), dataset.LOADED_LINES_SCHEMA)
+    key = ["layer", "file", "line_no"]
+    new = dataset.NewLines(cohort, loaded).accepted_matrix_lines.select(*key)
+    assert_same_rows(new.collect(), cohort.accepted_matrix_lines.filter("line_no % 2 = 1").select(*key).collect())
