@@ -14,6 +14,7 @@ from omnicohort.functions.text import (
     is_number,
     leading_zero_stem,
     number_value,
+    read_number,
     rstrip_line,
     split_keep_empty,
     strip_line,
@@ -34,6 +35,7 @@ __all__ = [
     "is_number",
     "leading_zero_stem",
     "number_value",
+    "read_number",
     "rstrip_line",
     "split_keep_empty",
     "strip_line",

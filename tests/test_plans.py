@@ -88,3 +88,13 @@ def test_facts_stay_with_their_subject(spark, sf0001, monkeypatch, query):
 def test_a_task_melts_a_bounded_number_of_facts(spark, sf001):
     tasks = Cohort(spark, sf001).abundance.groupBy(F.spark_partition_id()).count()
     assert tasks.agg(F.max("count")).first()[0] < 200_000
+
+
+def test_a_cell_is_matched_with_the_number_grammar_once(spark, sf0001):
+    assert plan(Cohort(spark, sf0001).abundance).count("RLIKE") == 1
+
+
+def test_entities_are_ranked_in_the_order_of_samples(spark, sf0001):
+    text = plan(profiles.top_entities_per_sample(spark, sf0001))
+    sorts = [line for line in text.split("\n") if "Sort [" in line and "value#" in line]
+    assert sorts and all("Sort [sample_id#" in line for line in sorts)
